@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobscope.operators import derive, reports
+from jobscope.operators import derive, merge, quality, reports, reshape, sketches
+from jobscope.plans.workspace import run_dir
+from jobscope.sources import files
 from jobscope.sources.tables import load_table
 
 
@@ -94,3 +96,65 @@ def salary_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def postings_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.postings_by_city(_postings(spark, data_dir))
+
+
+def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_postings(_postings(spark, data_dir))
+
+
+def employer_scale_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.employer_scale_conflicts(_postings(spark, data_dir))
+
+
+def nonstandard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.nonstandard_labels(_postings(spark, data_dir))
+
+
+def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings numbered 0..n-1 in ``idx`` order."""
+    return merge.with_ordered_index(_postings(spark, data_dir).select("idx"), "idx", name="row_no")
+
+
+def shuffle_rows(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Postings in a seeded random order, with their position."""
+    postings = _postings(spark, data_dir)
+    shuffled = merge.with_shuffled_position(postings, seed=seed, name="position")
+    return shuffled.select("position", *postings.columns)
+
+
+def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.top_companies(reports.postings_by_company(_postings(spark, data_dir)))
+
+
+def scale_axis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.scale_axis(reports.experience_by_scale(_postings(spark, data_dir)))
+
+
+def report_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = reports.salary_by_category(_postings(spark, data_dir))
+    return reshape.report_series(
+        report, "job_category", ["min_salary_average", "max_salary_average", "year_salary_average"]
+    )
+
+
+def sample_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.sample_postings(_postings(spark, data_dir), fraction=0.01, seed=0)
+
+
+def keyword_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.keyword_heavy_hitters(_postings(spark, data_dir), k=20)
+
+
+def distinct_employers_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.distinct_employers_by_district(_postings(spark, data_dir))
+
+
+def salary_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.salary_quantiles_by_category(_postings(spark, data_dir))
+
+
+def write_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings saved as a multi-part CSV dataset and read back."""
+    folder = run_dir(spark, "write_postings")
+    files.write_postings(_postings(spark, data_dir), folder, index_col="idx")
+    return files.read_postings(spark, folder, multi_line=True)
