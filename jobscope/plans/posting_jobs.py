@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobscope.operators import derive, merge, quality, reports, reshape, sketches
+from jobscope.operators import derive, merge, models, quality, reports, reshape, sketches
 from jobscope.plans.workspace import run_dir
 from jobscope.sources import files
 from jobscope.sources.tables import load_table
@@ -158,3 +158,13 @@ def write_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_dir(spark, "write_postings")
     files.write_postings(_postings(spark, data_dir), folder, index_col="idx")
     return files.read_postings(spark, folder, multi_line=True)
+
+
+def salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted monthly midpoint for held-out postings (``idx % 5 == 0``)."""
+    return models.salary_model(_postings(spark, data_dir))
+
+
+def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted job category for held-out and uncategorised postings."""
+    return models.category_classifier(_postings(spark, data_dir))
