@@ -323,3 +323,13 @@ def parse_arrow_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             {"page_id": ids, "has_next": has_next, "n_cards": n_cards, "cards": cards},
             schema=ARROW_PAGE,
         )
+
+
+def count_arrow_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``mapInArrow`` body: ``(page_id, ts, html)`` to ``(page_id, ts, n_cards)``."""
+    for batch in batches:
+        counts = [len(parse_page(h)[1]) for h in batch.column("html").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("page_id"), batch.column("ts"), pa.array(counts, pa.int32())],
+            names=["page_id", "ts", "n_cards"],
+        )

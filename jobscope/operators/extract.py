@@ -59,6 +59,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "html").mapInArrow(html_cards.parse_arrow_batches, PARSED_PAGE_SCHEMA)
 
 
+def count_cards(pages: DataFrame) -> DataFrame:
+    """``page_id, fetched_at, n_cards`` for every page (batch or streaming input)."""
+    cloudpickle.register_pickle_by_value(html_cards)
+    counted = pages.select("page_id", F.unix_micros("fetched_at").alias("ts"), "html").mapInArrow(
+        html_cards.count_arrow_batches, "page_id BIGINT, ts BIGINT, n_cards INT"
+    )
+    return counted.select("page_id", F.timestamp_micros("ts").alias("fetched_at"), "n_cards")
+
+
 def listing_manifest(taxonomy: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Every page a crawl may read: pages 1..max_pages of each taxonomy URL.
 
