@@ -1,9 +1,14 @@
 """Reading job cards out of a stored listing page.
 
 A listing page holds job cards (elements with class token ``job-primary``)
-and a "next" control. This module walks one page with the standard library's
-``html.parser`` and returns the raw fields of every card; everything after
-that (salary parsing, validation, labelling) is done with Spark expressions.
+and a "next" control. This module walks one page and returns the raw fields
+of every card; everything after that (salary parsing, validation, labelling)
+is done with Spark expressions. Tags are found with one compiled regular
+expression, so Python work is per tag rather than per character; the
+tokenizer follows the lenient rules of browsers for the markup that occurs
+in stored pages: void elements (``<br>``) need no end tag, an end tag closes
+the nearest open element of its name, stray end tags are ignored, and
+``script``/``style`` content is raw text.
 
 Selectors, matched on whole class tokens; single fields take the first match
 inside the card:
@@ -33,7 +38,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 
@@ -45,6 +50,42 @@ VOID_TAGS = frozenset(
 
 _SPACE_RUN = re.compile(r"[ \t\n\r\f]+")
 
+# One markup construct: comment, declaration or processing instruction, end
+# tag, or start tag (attributes may hold ``>`` inside quotes).
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<[!?][^>]*>?"
+    r"|</([a-zA-Z][^\s/>]*)[^>]*>?"
+    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s=/>][^\s=/>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_CLASS = re.compile(r"""(?:^|\s)class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+RAW_TEXT_TAGS = ("script", "style")
+
+
+def _class_tokens(raw: str) -> frozenset:
+    if "class" not in raw and "CLASS" not in raw.upper():
+        return frozenset()
+    m = _CLASS.search(raw)
+    if m is None:
+        return frozenset()
+    value = m.group(1) if m.group(1) is not None else (m.group(2) if m.group(2) is not None else m.group(3))
+    return frozenset(unescape(value).split())
+
+
+def _attributes(raw: str) -> list[tuple[str, str | None]]:
+    out = []
+    for m in _ATTR.finditer(raw):
+        name = m.group(1).lower()
+        value = m.group(2)
+        if value is None:
+            value = m.group(3)
+        if value is None:
+            value = m.group(4)
+        out.append((name, None if value is None else unescape(value)))
+    return out
+
 TEXT_FIELDS = (
     "job_name",
     "job_area",
@@ -117,11 +158,11 @@ def _start_tag_markup(tag: str, attrs) -> str:
     return "<" + " ".join(out) + ">"
 
 
-class CardParser(HTMLParser):
+class CardParser:
     """Collects the cards of one page and whether it has an enabled next control."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
+        self.active: list = []  # captures of all open elements, outermost first
         self.stack: list[_Element] = []
         self.cards: list[dict] = []
         self.has_next = False
@@ -164,14 +205,10 @@ class CardParser(HTMLParser):
 
     # -- capture plumbing ------------------------------------------------
     def _active(self):
-        for el in self.stack:
-            yield from el.captures
-
-    def _open_element(self, tag: str, attrs, void: bool) -> None:
-        classes = frozenset()
-        for k, v in attrs:
-            if k == "class" and v:
-                classes = frozenset(v.split())
+        return self.active
+
+    def _open_element(self, tag: str, raw_attrs: str, void: bool) -> None:
+        classes = _class_tokens(raw_attrs)
         is_divider = tag == "em" and "vline" in classes
         # Feed the markup of this tag to open inner-markup captures.
         for cap in self._active():
@@ -186,7 +223,7 @@ class CardParser(HTMLParser):
                     if not void:
                         cap.depth_skip = 1
                     continue
-                cap.markup.append(_start_tag_markup(tag, attrs))
+                cap.markup.append(_start_tag_markup(tag, _attributes(raw_attrs)))
             elif tag == "br":
                 cap.chunks.append(" ")
         if "next" in classes and "disabled" not in classes:
@@ -212,9 +249,13 @@ class CardParser(HTMLParser):
                 cap.close()
             return
         self.stack.append(el)
+        if el.captures:
+            self.active.extend(el.captures)
 
     def _close_top(self) -> None:
         el = self.stack.pop()
+        if el.captures:
+            del self.active[-len(el.captures):]
         for cap in el.captures:
             cap.close()
         if self._card_depth and len(self.stack) == self._card_depth[-1]:
@@ -227,14 +268,45 @@ class CardParser(HTMLParser):
                 if el.tag not in VOID_TAGS:
                     cap.markup.append(f"</{el.tag}>")
 
-    # -- HTMLParser callbacks ---------------------------------------------
+    # -- tokenizer ---------------------------------------------------------
+    def feed(self, html: str) -> None:
+        pos, end = 0, len(html)
+        while pos < end:
+            m = _TOKEN.search(html, pos)
+            if m is None:
+                if self.active:
+                    self.handle_data(unescape(html[pos:]))
+                return
+            if m.start() > pos and self.active:
+                self.handle_data(unescape(html[pos : m.start()]))
+            pos = m.end()
+            end_name, start_name = m.group(1), m.group(2)
+            if end_name is not None:
+                self.handle_endtag(end_name.lower())
+            elif start_name is not None:
+                tag = start_name.lower()
+                raw = m.group(3)
+                closed = raw.endswith("/")
+                if closed:
+                    self.handle_startendtag(tag, raw[:-1])
+                    continue
+                self.handle_starttag(tag, raw)
+                if tag in RAW_TEXT_TAGS:
+                    stop = re.compile(r"</" + tag + r"\s*>", re.I).search(html, pos)
+                    text_end = end if stop is None else stop.start()
+                    if text_end > pos and self.active:
+                        self.handle_data(html[pos:text_end])
+                    pos = text_end
+
+    def close(self) -> None:
+        pass
+
+    # -- markup events -----------------------------------------------------
     def handle_starttag(self, tag, attrs):
         self._open_element(tag, attrs, void=tag in VOID_TAGS)
 
     def handle_startendtag(self, tag, attrs):
         self._open_element(tag, attrs, void=True)
-        if tag == "em":
-            pass
 
     def handle_endtag(self, tag):
         if tag in VOID_TAGS:

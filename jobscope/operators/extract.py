@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobscope.functions import html_cards, salary
+from jobscope.operators.partitioning import spread
 from jobscope.schema import POSTING_COLUMNS
 
 # Pages a crawler reads per listing.
@@ -56,13 +57,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     need no installed copy of this package.
     """
     cloudpickle.register_pickle_by_value(html_cards)
-    return pages.select("page_id", "html").mapInArrow(html_cards.parse_arrow_batches, PARSED_PAGE_SCHEMA)
+    return spread(pages.select("page_id", "html")).mapInArrow(html_cards.parse_arrow_batches, PARSED_PAGE_SCHEMA)
 
 
 def count_cards(pages: DataFrame) -> DataFrame:
     """``page_id, fetched_at, n_cards`` for every page (batch or streaming input)."""
     cloudpickle.register_pickle_by_value(html_cards)
-    counted = pages.select("page_id", F.unix_micros("fetched_at").alias("ts"), "html").mapInArrow(
+    counted = spread(pages.select("page_id", F.unix_micros("fetched_at").alias("ts"), "html")).mapInArrow(
         html_cards.count_arrow_batches, "page_id BIGINT, ts BIGINT, n_cards INT"
     )
     return counted.select("page_id", F.timestamp_micros("ts").alias("fetched_at"), "n_cards")
