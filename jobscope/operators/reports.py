@@ -236,6 +236,33 @@ def postings_by_city(postings: DataFrame) -> DataFrame:
     )
 
 
+def salary_by_keyword(postings: DataFrame, more_than: int = 0) -> DataFrame:
+    """Which skills pay: postings and mean monthly midpoint per keyword.
+
+    A posting counts once per keyword occurrence, as in keyword popularity.
+    Keeps keywords with more than ``more_than`` salaried occurrences; ordered
+    by the mean descending, ties by keyword.
+    """
+    return (
+        postings.select(F.explode(text.keyword_list(F.col("keywords"))).alias("keyword"), "min_salary", "max_salary")
+        .groupBy("keyword")
+        .agg(F.count(F.lit(1)).alias("postings"), *_midpoint_aggs())
+        .filter(F.col("count") > more_than)
+        .select("keyword", "postings", _midpoint_mean(), F.col("count").alias("salaried"))
+        .orderBy(F.col("salary_average").desc_nulls_last(), F.col("keyword").asc())
+    )
+
+
+def salary_by_scale(postings: DataFrame) -> DataFrame:
+    """Postings and mean monthly midpoint per company headcount band."""
+    return (
+        postings.groupBy("company_scale")
+        .agg(F.count(F.lit(1)).alias("postings"), *_midpoint_aggs())
+        .select("company_scale", "postings", _midpoint_mean(), F.col("count").alias("salaried"))
+        .orderBy(F.col("company_scale").asc_nulls_first())
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating the same results, used by the tests as an oracle. The
 # tables are registered as views under their own names.
@@ -360,3 +387,17 @@ SELECT city, count(*) AS postings, {_MID_MEAN_SQL} AS salary_average FROM (
   FROM postings WHERE job_area IS NOT NULL)
 GROUP BY city ORDER BY postings DESC, city
 """
+
+SALARY_BY_KEYWORD_SQL = f"""
+SELECT keyword, count(*) AS postings, {_MID_MEAN_SQL} AS salary_average, count({_MID_TOTAL_SQL}) AS salaried
+FROM (SELECT keyword, min_salary, max_salary FROM (
+        SELECT unnest(string_split(keywords, '#')) AS keyword, min_salary, max_salary
+        FROM postings WHERE keywords IS NOT NULL) WHERE keyword <> '')
+GROUP BY keyword HAVING count({_MID_TOTAL_SQL}) > 0
+ORDER BY salary_average DESC NULLS LAST, keyword
+"""
+
+SALARY_BY_SCALE_SQL = f"""
+SELECT company_scale, count(*) AS postings, {_MID_MEAN_SQL} AS salary_average, count({_MID_TOTAL_SQL}) AS salaried
+FROM postings GROUP BY company_scale ORDER BY company_scale ASC NULLS FIRST
+"""

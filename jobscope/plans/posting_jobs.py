@@ -98,6 +98,14 @@ def postings_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.postings_by_city(_postings(spark, data_dir))
 
 
+def salary_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.salary_by_keyword(_postings(spark, data_dir))
+
+
+def salary_by_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.salary_by_scale(_postings(spark, data_dir))
+
+
 def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_postings(_postings(spark, data_dir))
 

@@ -26,6 +26,8 @@ ORDERED_REPORTS = [
     ("postings_by_district", reports.POSTINGS_BY_DISTRICT_SQL),
     ("salary_by_district", reports.SALARY_BY_DISTRICT_SQL),
     ("postings_by_city", reports.POSTINGS_BY_CITY_SQL),
+    ("salary_by_keyword", reports.SALARY_BY_KEYWORD_SQL),
+    ("salary_by_scale", reports.SALARY_BY_SCALE_SQL),
 ]
 
 ROW_QUERIES = [
