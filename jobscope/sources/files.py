@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobscope.operators.partitioning import spread
 from jobscope.schema import INDEXED_POSTING_SCHEMA, POSTING_COLUMNS, TAXONOMY_SCHEMA
 
 _CSV_WRITE = {
@@ -60,10 +61,13 @@ def read_report(spark: SparkSession, folder: str, schema: T.StructType | str) ->
 def write_postings(postings: DataFrame, folder: str, index_col: str = "idx") -> None:
     """Replaces ``folder`` with a multi-part headered CSV dataset of postings.
 
+    Each task writes its own part file; a single-split input is first spread
+    over the cores so the dataset never collapses into one file.
+
     The row index goes first, under an empty header name, then the fourteen
     posting columns. Fields holding commas, quotes or line breaks are quoted.
     """
-    out = postings.select(F.col(index_col).alias(""), *POSTING_COLUMNS)
+    out = spread(postings).select(F.col(index_col).alias(""), *POSTING_COLUMNS)
     out.write.mode("overwrite").options(**_CSV_WRITE).csv(folder)
 
 
