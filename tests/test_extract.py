@@ -47,7 +47,7 @@ def page(*cards, has_next=False):
     return "<html><head><script>if(a<b&&c){x()}</script></head><body>" + "".join(cards) + nxt + "</body></html>"
 
 
-def test_reference_card_fields():
+def test_basic_card_fields():
     nxt, cards = parse_page(page(card()))
     assert nxt is False
     assert len(cards) == 1
