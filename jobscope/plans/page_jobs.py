@@ -125,13 +125,8 @@ def reachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.reachable_pages(labelled).select("listing_url", "page_no", "page_id", "has_next")
 
 
-def extracted_cards(pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Checked cards of the kept pages, labelled with their taxonomy entry.
-
-    ``pages`` has ``page_id, url, html``. Each page is parsed once (the parse
-    is persisted for the two uses below); page bookkeeping runs on small
-    rows and the kept pages' cards are joined back by ``page_id``.
-    """
+def _checked_cards(pages: DataFrame, taxonomy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(checked cards, persisted parse)``; see ``extracted_cards``."""
     parsed = extract.parse_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
     meta = pages.select("page_id", "url").join(parsed.select("page_id", "has_next"), "page_id")
     manifest = extract.listing_manifest(taxonomy)
@@ -139,7 +134,17 @@ def extracted_cards(pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
         "page_id", "listing_url", "page_no", "job_category", "job_sub_category"
     )
     cards = extract.explode_cards(parsed.join(kept.select("page_id", "job_category", "job_sub_category"), "page_id"))
-    return extract.card_fields(cards)
+    return extract.card_fields(cards), parsed
+
+
+def extracted_cards(pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Checked cards of the kept pages, labelled with their taxonomy entry.
+
+    ``pages`` has ``page_id, url, html``. Each page is parsed once (the parse
+    is persisted for its two uses: page bookkeeping on small per-page rows,
+    and the kept pages' cards, joined back by ``page_id``).
+    """
+    return _checked_cards(pages, taxonomy)[0]
 
 
 def extract_postings_to(spark: SparkSession, pages: DataFrame, taxonomy: DataFrame, out: str) -> DataFrame:
@@ -150,9 +155,10 @@ def extract_postings_to(spark: SparkSession, pages: DataFrame, taxonomy: DataFra
     an empty header name, in page and card order) and ``out/rejects``
     (``page_id, card_no, reason``).
     """
-    checked = extracted_cards(pages, taxonomy)
+    checked, parsed = _checked_cards(pages, taxonomy)
     keep = ["page_id", "card_no", *POSTING_COLUMNS, "valid", "reject_reason"]
     checked.select(*keep).write.mode("overwrite").parquet(f"{out}/cards")
+    parsed.unpersist()
     cards = spark.read.parquet(f"{out}/cards")
     postings = cards.filter("valid").select("page_id", "card_no", *POSTING_COLUMNS)
     rejects = cards.filter(~F.col("valid")).select("page_id", "card_no", F.col("reject_reason").alias("reason"))
