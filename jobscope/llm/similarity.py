@@ -196,8 +196,9 @@ def link_similar(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = stored(_sketches(rows, words), "sketches")
     nodes = sketches.filter("n > 0 and doc_id is not null")
-    same = nodes.groupBy("set").agg(F.min("doc_id").alias("node"))
-    firsts = nodes.join(same, "set").filter("doc_id = node").dropDuplicates(["set"]).select("doc_id", "n", "smallest", "counts")
+    first = F.min(F.struct("doc_id", "n", "smallest", "counts")).alias("first")
+    firsts = stored(nodes.groupBy("set").agg(first).select("set", "first.*"), "sketches")
+    same = firsts.select("set", F.col("doc_id").alias("node"))
 
     meetings = firsts.select("doc_id", "n", "counts", F.posexplode("smallest").alias("which", "least"), F.lit(1).alias("one"))
     meetings = meetings.withColumn("block", F.xxhash64("which", "least")).drop("which", "least")
