@@ -60,18 +60,16 @@ _TOKEN = re.compile(
     re.S,
 )
 _ATTR = re.compile(r"""([^\s=/>][^\s=/>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
-_CLASS = re.compile(r"""(?:^|\s)class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 RAW_TEXT_TAGS = ("script", "style")
 
 
 def _class_tokens(raw: str) -> frozenset:
     if "class" not in raw and "CLASS" not in raw.upper():
         return frozenset()
-    m = _CLASS.search(raw)
-    if m is None:
-        return frozenset()
-    value = m.group(1) if m.group(1) is not None else (m.group(2) if m.group(2) is not None else m.group(3))
-    return frozenset(unescape(value).split())
+    for m in _ATTR.finditer(raw):  # in order, so text inside another attribute's value isn't taken for a class
+        if m.group(1).lower() == "class":
+            return frozenset(unescape(next((v for v in m.groups()[1:] if v is not None), "")).split())
+    return frozenset()
 
 
 def _attributes(raw: str) -> list[tuple[str, str | None]]:
@@ -166,7 +164,8 @@ class CardParser:
         self.stack: list[_Element] = []
         self.cards: list[dict] = []
         self.has_next = False
-        self._card_depth: list[int] = []  # stack depths of open cards
+        self._card_depth: list[int] = []
+        self._open_cards = []  # stack depths of open cards
 
     # -- selector checks -------------------------------------------------
     def _ancestor_with(self, cls: str, start: int = 0) -> int:
@@ -231,9 +230,10 @@ class CardParser:
         if "job-primary" in classes:
             self.cards.append(_new_card(len(self.cards)))
             self._card_depth.append(len(self.stack))
+            self._open_cards.append(self.cards[-1])
         el = _Element(tag, classes)
         if self._card_depth:
-            card = self.cards[-1]
+            card = self._open_cards[-1]
             for field in self._card_fields(tag, classes):
                 if field == "tags":
                     el.captures.append(_TextCapture(card, "tags"))
@@ -260,6 +260,7 @@ class CardParser:
             cap.close()
         if self._card_depth and len(self.stack) == self._card_depth[-1]:
             self._card_depth.pop()
+            self._open_cards.pop()
         for cap in self._active():
             if isinstance(cap, _MarkupCapture):
                 if cap.depth_skip:
@@ -286,8 +287,8 @@ class CardParser:
             elif start_name is not None:
                 tag = start_name.lower()
                 raw = m.group(3)
-                closed = raw.endswith("/")
-                if closed:
+                # A slash ends void elements and the empty divider; others stay open until their end tag.
+                if raw.endswith("/") and (tag in VOID_TAGS or "vline" in _class_tokens(raw)):
                     self.handle_startendtag(tag, raw[:-1])
                     continue
                 self.handle_starttag(tag, raw)
@@ -303,6 +304,8 @@ class CardParser:
 
     # -- markup events -----------------------------------------------------
     def handle_starttag(self, tag, attrs):
+        if tag == "p" and self.stack and self.stack[-1].tag == "p":
+            self._close_top()  # a paragraph ends where the next one starts
         self._open_element(tag, attrs, void=tag in VOID_TAGS)
 
     def handle_startendtag(self, tag, attrs):

@@ -1,11 +1,9 @@
 """From stored listing pages to validated posting records.
 
-The plan parses every page exactly once, in a narrow ``mapInArrow`` pass with
-no shuffle of the HTML. Page bookkeeping (labelling by the taxonomy, keeping
-the latest copy of a URL, stopping a listing where a sequential crawler would
-have stopped) runs on small per-page rows, and the cards of the kept pages are
-then joined back by ``page_id``. Card fields are parsed with Spark
-expressions.
+Pages are chosen before they are parsed: ids and URLs alone tell which stored
+copy of a listing page counts, so stale copies and foreign pages never reach
+the parser. The parsed pages of a listing are then cut off where a sequential
+crawler would have stopped. Card fields are parsed with Spark expressions.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from pyspark.sql import types as T
 
 from jobscope.functions import html_cards, salary
 from jobscope.operators.partitioning import spread
-from jobscope.schema import POSTING_COLUMNS
 
 # Pages a crawler reads per listing.
 MAX_PAGES = 14
@@ -52,18 +49,19 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per page: ``page_id, has_next, n_cards, cards``.
 
     ``pages`` needs ``page_id`` and ``html``. This is the only Python stage of
-    extraction; it is narrow, so pages are parsed where they are read. The
+    extraction; pages are first dealt out evenly over the tasks. The
     parser module is shipped to the Python workers with the task, so workers
     need no installed copy of this package.
     """
     cloudpickle.register_pickle_by_value(html_cards)
-    return spread(pages.select("page_id", "html")).mapInArrow(html_cards.parse_arrow_batches, PARSED_PAGE_SCHEMA)
+    return spread(pages.select("page_id", "html"), "page_id").mapInArrow(html_cards.parse_arrow_batches, PARSED_PAGE_SCHEMA)
 
 
 def count_cards(pages: DataFrame) -> DataFrame:
     """``page_id, fetched_at, n_cards`` for every page (batch or streaming input)."""
     cloudpickle.register_pickle_by_value(html_cards)
-    counted = spread(pages.select("page_id", F.unix_micros("fetched_at").alias("ts"), "html")).mapInArrow(
+    fetched = pages.select("page_id", F.unix_micros("fetched_at").alias("ts"), "html")
+    counted = spread(fetched, "page_id").mapInArrow(
         html_cards.count_arrow_batches, "page_id BIGINT, ts BIGINT, n_cards INT"
     )
     return counted.select("page_id", F.timestamp_micros("ts").alias("fetched_at"), "n_cards")
@@ -121,6 +119,17 @@ def reachable_pages(labelled: DataFrame) -> DataFrame:
         F.max("page_id").alias("page_id"),
         F.max_by("has_next", "page_id").alias("has_next"),
     )
+    return until_last_page(latest)
+
+
+def latest_listing_pages(pages: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The copy that counts of every listing page: its highest ``page_id``, with listing, page number and labels."""
+    labels = ["listing_url", "page_no", "job_category", "job_sub_category"]
+    return label_pages(pages.select("page_id", "url"), manifest).groupBy(*labels).agg(F.max("page_id").alias("page_id"))
+
+
+def until_last_page(latest: DataFrame) -> DataFrame:
+    """Rows of each listing up to its first missing page or disabled "next"; one row per page number."""
     w = Window.partitionBy("listing_url").orderBy("page_no")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     return (
@@ -193,8 +202,25 @@ def reject_reason() -> Column:
     return out.when(F.size("requirement_parts") < 2, F.lit("requirements have fewer than two pieces"))
 
 
+def reject_code() -> Column:
+    """Short name of the first thing that a card lacks, in the order of the page; null for a valid card."""
+    lacks = {
+        "job_name": F.col("job_name").isNull(),
+        "job_area": F.col("job_area").isNull(),
+        "salary_missing": F.col("salary_text").isNull(),
+        "salary_unreadable": F.col("min_salary").isNull() | F.col("max_salary").isNull(),
+        "requirements_missing": F.col("requirement_html").isNull(),
+        "requirements_incomplete": F.size("requirement_parts") < 2,
+        "company_name": F.col("company_name").isNull(),
+        "company_markup": F.col("company_html").isNull(),
+        "company_category": F.col("company_category").isNull(),
+        "company_welfare": F.col("company_welfare").isNull(),
+    }
+    return F.coalesce(*[F.when(cond, F.lit(code)) for code, cond in lacks.items()])
+
+
 def card_fields(cards: DataFrame) -> DataFrame:
-    """All derived card fields (E5-E8) plus ``valid`` and ``reject_reason``."""
+    """All derived card fields plus ``valid`` and ``reject_reason``."""
     return (
         cards.transform(with_salary_range)
         .transform(with_requirements)
@@ -203,7 +229,3 @@ def card_fields(cards: DataFrame) -> DataFrame:
         .withColumn("reject_reason", reject_reason())
         .withColumn("valid", F.col("reject_reason").isNull())
     )
-
-
-def posting_columns() -> list[str]:
-    return list(POSTING_COLUMNS)

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
-    CountVectorizer,
     HashingTF,
     IndexToString,
     NGram,
@@ -71,7 +70,7 @@ def salary_model(postings: DataFrame, holdout_mod: int = 5, seed: int = 0) -> Da
         outputCols=[f"_{c}_v" for c in SALARY_FEATURES],
         handleInvalid="keep",
     )
-    keywords = CountVectorizer(inputCol="_kw", outputCol="_kw_v", minDF=5.0, vocabSize=2000)
+    keywords = HashingTF(inputCol="_kw", outputCol="_kw_v", numFeatures=1 << 11)
     assemble = VectorAssembler(inputCols=[f"_{c}_v" for c in SALARY_FEATURES] + ["_kw_v"], outputCol="features")
     gbt = GBTRegressor(
         featuresCol="features", labelCol="midpoint", maxDepth=5, maxIter=25, stepSize=0.2, seed=seed,

@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a batch input over the cluster's cores before a CPU-heavy stage.
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Deals stored rows out by ``key`` over the session's shuffle partitions before a CPU-heavy stage.
 
-    Large inputs already arrive in many splits and pass through unchanged, so
-    no shuffle is added at scale; a small input stored as a single split (one
-    Parquet row group) is repartitioned round-robin so its parsing does not
-    run in one task. Streaming inputs pass through.
+    Parsing a page costs far more than moving it, and a file's splits follow
+    its size, not the work in it. Streaming inputs pass through: a micro-batch
+    comes in as many tasks as it has files.
     """
     if df.isStreaming:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

@@ -236,18 +236,44 @@ def postings_by_city(postings: DataFrame) -> DataFrame:
     )
 
 
-def salary_by_keyword(postings: DataFrame, more_than: int = 0) -> DataFrame:
+def salary_by_city_category(postings: DataFrame) -> DataFrame:
+    """Mean monthly midpoint per city and job category, to compare what the same work pays in different cities."""
+    return (
+        postings.filter(F.col("job_area").isNotNull())
+        .groupBy(text.city_of(F.col("job_area")).alias("city"), "job_category")
+        .agg(*_midpoint_aggs())
+        .select("city", "job_category", _midpoint_mean(), "count")
+        .orderBy("city", F.col("salary_average").asc_nulls_first(), F.col("job_category").asc_nulls_first())
+    )
+
+
+def employer_profile(postings: DataFrame) -> DataFrame:
+    """Postings, job categories, headcount bands and mean monthly midpoint of every employer, largest first."""
+    return (
+        postings.filter(F.col("company_name").isNotNull())
+        .groupBy("company_name")
+        .agg(
+            F.count(F.lit(1)).alias("postings"),
+            F.array_sort(F.collect_set("job_category")).alias("categories"),
+            F.array_sort(F.collect_set("company_scale")).alias("scales"),
+            *_midpoint_aggs(),
+        )
+        .select("company_name", "postings", "categories", "scales", _midpoint_mean())
+        .orderBy(F.col("postings").desc(), "company_name")
+    )
+
+
+def salary_by_keyword(postings: DataFrame) -> DataFrame:
     """Which skills pay: postings and mean monthly midpoint per keyword.
 
     A posting counts once per keyword occurrence, as in keyword popularity.
-    Keeps keywords with more than ``more_than`` salaried occurrences; ordered
-    by the mean descending, ties by keyword.
+    Every keyword has a row, those without a salaried posting last and without
+    a mean; ordered by the mean descending, ties by keyword.
     """
     return (
         postings.select(F.explode(text.keyword_list(F.col("keywords"))).alias("keyword"), "min_salary", "max_salary")
         .groupBy("keyword")
         .agg(F.count(F.lit(1)).alias("postings"), *_midpoint_aggs())
-        .filter(F.col("count") > more_than)
         .select("keyword", "postings", _midpoint_mean(), F.col("count").alias("salaried"))
         .orderBy(F.col("salary_average").desc_nulls_last(), F.col("keyword").asc())
     )
@@ -393,10 +419,25 @@ SELECT keyword, count(*) AS postings, {_MID_MEAN_SQL} AS salary_average, count({
 FROM (SELECT keyword, min_salary, max_salary FROM (
         SELECT unnest(string_split(keywords, '#')) AS keyword, min_salary, max_salary
         FROM postings WHERE keywords IS NOT NULL) WHERE keyword <> '')
-GROUP BY keyword HAVING count({_MID_TOTAL_SQL}) > 0
+GROUP BY keyword
 ORDER BY salary_average DESC NULLS LAST, keyword
 """
 
+SALARY_BY_CITY_CATEGORY_SQL = f"""
+SELECT string_split(rtrim(job_area, '·'), '·')[1] AS city, job_category, {_MID_MEAN_SQL} AS salary_average,
+       count({_MID_TOTAL_SQL}) AS count
+FROM postings WHERE job_area IS NOT NULL GROUP BY ALL
+ORDER BY city, salary_average ASC NULLS FIRST, job_category ASC NULLS FIRST
+"""
+
+EMPLOYER_PROFILE_SQL = f"""
+SELECT company_name, count(*) AS postings,
+       coalesce(list_sort(list(DISTINCT job_category) FILTER (job_category IS NOT NULL)), []) AS categories,
+       coalesce(list_sort(list(DISTINCT company_scale) FILTER (company_scale IS NOT NULL)), []) AS scales,
+       {_MID_MEAN_SQL} AS salary_average
+FROM postings WHERE company_name IS NOT NULL GROUP BY company_name ORDER BY postings DESC, company_name
+"""
+
 SALARY_BY_SCALE_SQL = f"""
 SELECT company_scale, count(*) AS postings, {_MID_MEAN_SQL} AS salary_average, count({_MID_TOTAL_SQL}) AS salaried
 FROM postings GROUP BY company_scale ORDER BY company_scale ASC NULLS FIRST

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +11,9 @@ from jobscope.schema import POSTING_COLUMNS
 from jobscope.sources import files
 from jobscope.sources.tables import load_table
 
+# Cards that a listing page holds at most.
+CARDS_PER_PAGE = 25
+
 CARD_COLUMNS = [
     "page_id",
     "card_no",
@@ -110,41 +112,28 @@ def latest_page_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.latest_page_per_url(_pages(spark, data_dir).select("url", "page_id", "fetched_at"))
 
 
-def _page_status(spark: SparkSession, data_dir: str, pages: DataFrame | None = None) -> DataFrame:
-    """Labelled pages with ``has_next``; parses the pages."""
-    pages = _pages(spark, data_dir) if pages is None else pages
-    parsed = extract.parse_pages(pages).select("page_id", "has_next", "n_cards")
-    meta = pages.select("page_id", "url").join(parsed, "page_id")
-    manifest = extract.listing_manifest(_taxonomy(spark, data_dir))
-    return extract.label_pages(meta, manifest)
+def _read_pages(pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Pages that a sequential crawler would have read, parsed and labelled.
+
+    Only the copies that count are parsed; their HTML is looked up by id.
+    """
+    chosen = extract.latest_listing_pages(pages, extract.listing_manifest(taxonomy))
+    html = pages.select("page_id", "html").join(chosen.select("page_id"), "page_id", "left_semi")
+    return extract.until_last_page(extract.parse_pages(html).join(chosen, "page_id"))
 
 
 def reachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages a sequential crawler would have read, per listing."""
-    labelled = _page_status(spark, data_dir).select("page_id", "listing_url", "page_no", "has_next")
-    return extract.reachable_pages(labelled).select("listing_url", "page_no", "page_id", "has_next")
-
-
-def _checked_cards(pages: DataFrame, taxonomy: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(checked cards, persisted parse)``; see ``extracted_cards``."""
-    parsed = extract.parse_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
-    meta = pages.select("page_id", "url").join(parsed.select("page_id", "has_next"), "page_id")
-    manifest = extract.listing_manifest(taxonomy)
-    kept = extract.reachable_pages(extract.label_pages(meta, manifest)).select(
-        "page_id", "listing_url", "page_no", "job_category", "job_sub_category"
-    )
-    cards = extract.explode_cards(parsed.join(kept.select("page_id", "job_category", "job_sub_category"), "page_id"))
-    return extract.card_fields(cards), parsed
+    read = _read_pages(_pages(spark, data_dir), _taxonomy(spark, data_dir))
+    return read.select("listing_url", "page_no", "page_id", "has_next")
 
 
 def extracted_cards(pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Checked cards of the kept pages, labelled with their taxonomy entry.
 
-    ``pages`` has ``page_id, url, html``. Each page is parsed once (the parse
-    is persisted for its two uses: page bookkeeping on small per-page rows,
-    and the kept pages' cards, joined back by ``page_id``).
+    ``pages`` has ``page_id, url, html``.
     """
-    return _checked_cards(pages, taxonomy)[0]
+    return extract.card_fields(extract.explode_cards(_read_pages(pages, taxonomy)))
 
 
 def extract_postings_to(spark: SparkSession, pages: DataFrame, taxonomy: DataFrame, out: str) -> DataFrame:
@@ -155,15 +144,14 @@ def extract_postings_to(spark: SparkSession, pages: DataFrame, taxonomy: DataFra
     an empty header name, in page and card order) and ``out/rejects``
     (``page_id, card_no, reason``).
     """
-    checked, parsed = _checked_cards(pages, taxonomy)
+    checked = extracted_cards(pages, taxonomy)
     keep = ["page_id", "card_no", *POSTING_COLUMNS, "valid", "reject_reason"]
     checked.select(*keep).write.mode("overwrite").parquet(f"{out}/cards")
-    parsed.unpersist()
     cards = spark.read.parquet(f"{out}/cards")
     postings = cards.filter("valid").select("page_id", "card_no", *POSTING_COLUMNS)
     rejects = cards.filter(~F.col("valid")).select("page_id", "card_no", F.col("reject_reason").alias("reason"))
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    indexed = merge.with_ordered_index(postings, "page_id", name="idx", tie_cols=["card_no"])
+    indexed = merge.with_ordered_index(postings, ["page_id", "card_no"], name="idx", per_key=CARDS_PER_PAGE)
     files.write_postings(indexed, f"{out}/postings", index_col="idx")
     return postings
 
@@ -178,19 +166,19 @@ def listing_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl health per listing: pages stored and kept, cards found and accepted."""
     taxonomy = _taxonomy(spark, data_dir)
     pages = _pages(spark, data_dir)
-    parsed = extract.parse_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
-    meta = pages.select("page_id", "url").join(parsed.select("page_id", "has_next", "n_cards"), "page_id")
-    labelled = extract.label_pages(meta, extract.listing_manifest(taxonomy))
+    labelled = extract.label_pages(pages.select("page_id", "url"), extract.listing_manifest(taxonomy))
     stored = labelled.groupBy("listing_url").agg(F.count_distinct("page_no").alias("stored_pages"))
-    kept = extract.reachable_pages(labelled.select("page_id", "listing_url", "page_no", "has_next"))
+    out = run_dir(spark, "listing_yield")
+    _read_pages(pages, taxonomy).write.parquet(out)  # read twice below, parsed once
+    kept = spark.read.parquet(out)
     valid = (
-        extract.card_fields(extract.explode_cards(parsed.join(kept.select("page_id"), "page_id")))
+        extract.card_fields(extract.explode_cards(kept))
         .filter("valid")
         .groupBy("page_id")
         .agg(F.count(F.lit(1)).alias("_valid"))
     )
     kept_stats = (
-        kept.join(parsed.select("page_id", "n_cards"), "page_id")
+        kept.select("listing_url", "page_id", "page_no", "has_next", "n_cards")
         .join(valid, "page_id", "left")
         .groupBy("listing_url")
         .agg(
@@ -218,9 +206,8 @@ def listing_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unfinished listing, the next page a resumed crawl must fetch."""
     taxonomy = _taxonomy(spark, data_dir)
-    labelled = _page_status(spark, data_dir).select("page_id", "listing_url", "page_no", "has_next")
     last = (
-        extract.reachable_pages(labelled)
+        _read_pages(_pages(spark, data_dir), taxonomy)
         .groupBy("listing_url")
         .agg(F.max("page_no").alias("last_page"), F.max_by("has_next", "page_no").alias("last_has_next"))
     )
@@ -247,3 +234,13 @@ def pages_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxonomy_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sub-category names that sit under more than one job category."""
     return quality.taxonomy_name_conflicts(_taxonomy(spark, data_dir))
+
+
+def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected cards per listing and reason, to find page layouts that break extraction."""
+    cards = extract.card_fields(extract.explode_cards(_read_pages(_pages(spark, data_dir), _taxonomy(spark, data_dir))))
+    return (
+        cards.filter(~F.col("valid"))
+        .groupBy("listing_url", extract.reject_code().alias("reason"))
+        .agg(F.count(F.lit(1)).alias("rejected"))
+    )

@@ -120,7 +120,7 @@ def nonstandard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings numbered 0..n-1 in ``idx`` order."""
-    return merge.with_ordered_index(_postings(spark, data_dir).select("idx"), "idx", name="row_no")
+    return merge.with_ordered_index(_postings(spark, data_dir).select("idx"), ["idx"], name="row_no")
 
 
 def shuffle_rows(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -176,3 +176,13 @@ def salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted job category for held-out and uncategorised postings."""
     return models.category_classifier(_postings(spark, data_dir))
+
+
+def salary_by_city_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each job category pays in each city."""
+    return reports.salary_by_city_category(_postings(spark, data_dir))
+
+
+def employer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, job categories and pay of every employer."""
+    return reports.employer_profile(_postings(spark, data_dir))

@@ -1,7 +1,6 @@
 """Streaming jobs over a data folder.
 
-Each function streams one stored table of the folder (its Parquet file, and
-any file added next to it under the same name pattern), processes all
+Each function streams one stored table of the folder, processes all
 available input, and returns the job's current result. Checkpoints and
 outputs go below the session's shared folder.
 """
@@ -16,8 +15,8 @@ from jobscope.streaming import batch_streams, page_streams, posting_streams, sin
 
 
 def table_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    return sinks.table_stream(spark, data_dir, f"{name}.parquet", schema)
+    path = table_path(data_dir, name)
+    return sinks.table_stream(spark, path, spark.read.parquet(path).schema)
 
 
 def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:

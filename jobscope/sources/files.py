@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobscope.operators.partitioning import spread
 from jobscope.schema import INDEXED_POSTING_SCHEMA, POSTING_COLUMNS, TAXONOMY_SCHEMA
 
 _CSV_WRITE = {
@@ -23,7 +22,14 @@ _CSV_WRITE = {
     "encoding": "UTF-8",
 }
 
+#: Text that stands for null when reading: it can't occur, so quoted empty fields stay empty and only unquoted ones are null.
+_NO_VALUE = "\x00null\x00"
+
+#: Rows per part file of a posting dataset.
+POSTINGS_PER_FILE = 500_000
+
 _CSV_READ = {
+    "nullValue": _NO_VALUE,
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -61,14 +67,13 @@ def read_report(spark: SparkSession, folder: str, schema: T.StructType | str) ->
 def write_postings(postings: DataFrame, folder: str, index_col: str = "idx") -> None:
     """Replaces ``folder`` with a multi-part headered CSV dataset of postings.
 
-    Each task writes its own part file; a single-split input is first spread
-    over the cores so the dataset never collapses into one file.
+    Each task writes its own part files of bounded length.
 
     The row index goes first, under an empty header name, then the fourteen
     posting columns. Fields holding commas, quotes or line breaks are quoted.
     """
-    out = spread(postings).select(F.col(index_col).alias(""), *POSTING_COLUMNS)
-    out.write.mode("overwrite").options(**_CSV_WRITE).csv(folder)
+    out = postings.select(F.col(index_col).alias(""), *POSTING_COLUMNS)
+    out.write.mode("overwrite").options(**_CSV_WRITE).option("maxRecordsPerFile", POSTINGS_PER_FILE).csv(folder)
 
 
 def read_postings(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
@@ -89,5 +94,18 @@ def read_taxonomy(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TAXONOMY_SCHEMA).option("multiLine", "true").json(path).select("url", "name", "type")
 
 
-def posting_columns() -> list[str]:
-    return list(POSTING_COLUMNS)
+#: A CSV record: up to a line break outside quotes.
+_RECORD = r'(?<=^|\n)[^"\n]*+(?:"[^"]*+"[^"\n]*+)*+'
+
+
+def read_batch_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Records of headered CSV files: ``batch_id`` (the file), ``line_no`` (0 is the header) and ``line``.
+
+    ``paths`` names files or folders, which are searched through. A file is
+    split where it is read, as quoted fields may hold line breaks, so files
+    must fit into a task's memory; a dataset may have any number of them.
+    """
+    whole = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+    records = F.regexp_extract_all("value", F.lit(_RECORD), F.lit(0))
+    lines = whole.select(F.input_file_name().alias("batch_id"), F.posexplode(records).alias("line_no", "line"))
+    return lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))

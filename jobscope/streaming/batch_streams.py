@@ -52,11 +52,13 @@ def append_batches(spark: SparkSession, lines: DataFrame, out: str, epoch_id: in
         )
         offset, = applied.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()
         done = applied.select("batch_id")
-    except AnalysisException:  # first epoch: nothing applied yet
+    except AnalysisException as error:  # first epoch: nothing applied yet
+        if not sinks.is_missing(error):
+            raise
         offset, done = 0, None
     fresh = lines if done is None else lines.join(done, "batch_id", "left_anti")
     rows = batches.read_batches(fresh)
-    numbered = merge.with_ordered_index(rows, "batch_id", name="_local", tie_cols=["line_no"])
+    numbered = merge.with_ordered_index(rows, ["batch_id", "line_no"], name="_local")
     merged = numbered.select((F.col("_local") + F.lit(int(offset))).alias("row_index"), "batch_id", *POSTING_COLUMNS)
     sinks.write_epoch(merged, f"{out}/merged", epoch_id)
     written = sinks.read_log(spark, f"{out}/merged", MERGED_SCHEMA).filter(F.col("epoch") == epoch_id)

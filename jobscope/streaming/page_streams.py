@@ -56,7 +56,9 @@ def committed_version(spark: SparkSession, store: str) -> int | None:
     """The newest store version whose commit marker exists."""
     try:
         marks = spark.read.parquet(f"{store}/_commits")
-    except AnalysisException:  # no commit yet
+    except AnalysisException as error:  # no commit yet
+        if not sinks.is_missing(error):
+            raise
         return None
     row = marks.agg(F.max("epoch")).first()
     return None if row is None else row[0]
@@ -94,7 +96,10 @@ def run_upsert_latest_pages(spark: SparkSession, pages_stream: DataFrame, store:
 # ---------------------------------------------------------------------------
 # Extraction
 
-PAGE_LOG_SCHEMA = "page_id BIGINT, url STRING, listing_url STRING, page_no INT, has_next BOOLEAN"
+PAGE_LOG_SCHEMA = (
+    "page_id BIGINT, url STRING, listing_url STRING, page_no INT, has_next BOOLEAN, "
+    f"cards ARRAY<{extract.CARD_TYPE.simpleString()}>"
+)
 
 
 def extract_batch(spark: SparkSession, batch: DataFrame, taxonomy: DataFrame, out: str, epoch_id: int) -> None:
@@ -105,7 +110,7 @@ def extract_batch(spark: SparkSession, batch: DataFrame, taxonomy: DataFrame, ou
     sinks.write_epoch(
         labelled.select("page_id", "url", "listing_url", "page_no", "has_next", "cards"), f"{out}/pages", epoch_id
     )
-    pages = spark.read.parquet(f"{out}/pages").filter(F.col("epoch") <= epoch_id)
+    pages = sinks.read_log(spark, f"{out}/pages", PAGE_LOG_SCHEMA).filter(F.col("epoch") <= epoch_id)
     touched = pages.filter(F.col("epoch") == epoch_id).select("listing_url").distinct()
     meta = pages.select("page_id", "listing_url", "page_no", "has_next").join(touched, "listing_url")
     kept = extract.reachable_pages(meta).select("page_id")

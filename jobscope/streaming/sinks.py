@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -81,13 +82,19 @@ def run_batches(
     return query
 
 
-def table_stream(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files in ``folder`` matching ``file_glob``.
+def is_missing(error: AnalysisException) -> bool:
+    """True if a read failed only because nothing was written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
 
-    New files that appear in the folder are picked up as new input; each file
+
+def table_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """A file stream over a Parquet table that is one file or a folder of part files.
+
+    New files that appear in a folder are picked up as new input; each file
     is read once (the checkpoint records which).
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # As a pattern, the path may name a file as well as a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

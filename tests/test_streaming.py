@@ -39,10 +39,10 @@ def _run_in_two_halves(spark, df, key, start):
     work = tempfile.mkdtemp(prefix="stream-work-")
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     _feed(src, staged, files[:3])
-    stream = sinks.table_stream(spark, src, "*.parquet", df.schema, max_files=1)
+    stream = sinks.table_stream(spark, src, df.schema, max_files=1)
     start(stream, out, ckpt)
     _feed(src, staged, files[3:])
-    stream = sinks.table_stream(spark, src, "*.parquet", df.schema, max_files=2)
+    stream = sinks.table_stream(spark, src, df.schema, max_files=2)
     return start(stream, out, ckpt)
 
 
