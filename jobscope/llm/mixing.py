@@ -91,7 +91,9 @@ def mix_sources(
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(1 << 20)) / float(1 << 20)
     return (
-        placed.withColumn("place", F.row_number().over(within) - 1)
+        # Dealt out anew by bucket: a source that holds much of the data isn't ordered by one task.
+        placed.repartition(*bucket)
+        .withColumn("place", F.row_number().over(within) - 1)
         .join(starts, bucket)
         .withColumn("place", F.col("place") + F.col("start"))
         .withColumn("copies", F.floor(rate * (F.col("place") + 1) + offset) - F.floor(rate * F.col("place") + offset))
