@@ -83,6 +83,8 @@ def mix_sources(
         .withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), split))
     )
     bucket = ["source_key", "size_class", "bucket"]
+    # Dealt out anew by bucket: a source that holds much of the data isn't counted or ordered by one task.
+    placed = placed.repartition(*bucket)
     before = Window.partitionBy("source_key").orderBy("size_class", "bucket")
     starts = (
         placed.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).select(*bucket, (F.sum("n").over(before) - F.col("n")).alias("start"))
@@ -91,9 +93,7 @@ def mix_sources(
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(1 << 20)) / float(1 << 20)
     return (
-        # Dealt out anew by bucket: a source that holds much of the data isn't ordered by one task.
-        placed.repartition(*bucket)
-        .withColumn("place", F.row_number().over(within) - 1)
+        placed.withColumn("place", F.row_number().over(within) - 1)
         .join(starts, bucket)
         .withColumn("place", F.col("place") + F.col("start"))
         .withColumn("copies", F.floor(rate * (F.col("place") + 1) + offset) - F.floor(rate * F.col("place") + offset))
