@@ -70,6 +70,16 @@ def salary_by_category(postings: DataFrame) -> DataFrame:
     )
 
 
+def demand_and_pay_by_category(postings: DataFrame) -> DataFrame:
+    """Postings and mean pay per job category, ordered as ``salary_by_category``."""
+    return (
+        postings.groupBy("job_category")
+        .agg(F.count(F.lit(1)).alias("postings"), *_salary_aggs())
+        .select("job_category", "postings", *_salary_means())
+        .orderBy(F.col("year_salary_average").asc_nulls_first(), F.col("job_category").asc_nulls_first())
+    )
+
+
 def salary_by_sub_category(postings: DataFrame) -> DataFrame:
     """Pay per (category, sub-category) pair, with the posting count."""
     return (

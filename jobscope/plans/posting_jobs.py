@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobscope.operators import derive, merge, models, quality, reports, reshape, sketches
+from jobscope.operators import clean, derive, merge, models, quality, reports, reshape, sketches
 from jobscope.plans.workspace import run_dir
 from jobscope.sources import files
 from jobscope.sources.tables import load_table
@@ -186,3 +186,15 @@ def salary_by_city_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def employer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, job categories and pay of every employer."""
     return reports.employer_profile(_postings(spark, data_dir))
+
+
+def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct postings in one spelling, with the number of their copies."""
+    return clean.clean_postings(_postings(spark, data_dir))
+
+
+def keyword_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skills that employers ask for together, and how far that exceeds chance."""
+    folder = run_dir(spark, "keyword_lists")
+    clean_postings(spark, data_dir).select("keywords").write.parquet(folder)
+    return clean.keyword_pairs(spark.read.parquet(folder))
