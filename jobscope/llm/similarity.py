@@ -32,6 +32,8 @@ MEETINGS = 8
 BLOCK_DOCS = 4_000
 #: The same for comparing whole sets, in shingles.
 BLOCK_SHINGLES = 2_000_000
+#: Parts into which the rows of a block are dealt while they look up whether it is heavy.
+SALTS = 64
 #: Rows that one task takes from several small blocks.
 TASK_ROWS = 100_000
 
@@ -156,11 +158,14 @@ def _dealt(rows: DataFrame, weight: str, most: int) -> DataFrame:
     """Splits blocks (column ``block``) that weigh more than ``most`` into parts and lets every two parts meet."""
     heavy = rows.groupBy("block").agg(F.sum(weight).alias("total")).filter(F.col("total") > most)
     heavy = heavy.select("block", F.ceil(F.col("total") / most).cast("int").alias("parts"))
+    # Heavy blocks are few; a copy of their line for every salt lets the rows of one block be dealt over many tasks.
+    heavy = heavy.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     meets = F.when(F.col("parts").isNull(), F.array(F.lit(0))).otherwise(
         F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.least(other, part) * F.col("parts") + F.greatest(other, part))
     )
-    return rows.join(heavy, "block", "left").withColumn("meeting", F.explode(meets)).withColumn("block", F.xxhash64("block", "meeting")).drop("meeting", "parts")
+    return rows.join(heavy, ["block", "salt"], "left").withColumn("meeting", F.explode(meets)).withColumn("block", F.xxhash64("block", "meeting")).drop("meeting", "parts", "salt")
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
