@@ -1,19 +1,16 @@
 """Streaming jobs over arriving listing pages.
 
 * ``pages_per_hour``: event-time windows with a three-day watermark.
-* ``upsert_latest_pages``: a page store keyed by URL, merged per micro-batch
-  into a new snapshot version; a version is only used once its commit marker
-  exists, so a restarted micro-batch simply rewrites its version.
-* ``extract_postings``: pages are parsed once when they arrive and logged;
-  each micro-batch re-derives the kept pages and checked cards of only the
-  listings it touched, from every page of those listings seen so far. Readers
-  take each listing's rows from its latest epoch, so a later page that
-  replaces or extends a listing is reflected.
+* ``upsert_latest_pages``: a page store keyed by URL; a micro-batch adds its
+  own pages, and spans of the store are merged now and then.
+* ``extract_postings``: pages are parsed once when they arrive and kept by
+  URL. Each micro-batch re-derives the kept pages and checked cards of only
+  the listings it touched and reads only their buckets of the page log. A
+  later page that replaces or extends a listing is reflected.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,111 +31,84 @@ def pages_per_hour(pages_stream: DataFrame, lateness: str = "3 days") -> DataFra
 
 
 def run_pages_per_hour(spark: SparkSession, pages_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    sinks.run_update_log(pages_per_hour(pages_stream), out, checkpoint)
-    log = sinks.read_log(spark, out, "window_start TIMESTAMP, pages BIGINT, cards BIGINT")
-    return sinks.latest_per_key(log, ["window_start"])
+    sinks.run_update_log(pages_per_hour(pages_stream), out, checkpoint, ["window_start"])
+    return sinks.read_updates(spark, out, "window_start TIMESTAMP, pages BIGINT, cards BIGINT", ["window_start"])
 
 
 # ---------------------------------------------------------------------------
 # Page store
 
 
-STORE_COLUMNS = ["url", "page_id", "fetched_at", "html"]
+STORE_SCHEMA = "url STRING, page_id BIGINT, fetched_at TIMESTAMP, html STRING"
 
 
-def _latest(pages: DataFrame) -> DataFrame:
-    return pages.groupBy("url").agg(F.max_by(F.struct(*STORE_COLUMNS[1:]), "page_id").alias("_v")).select(
-        "url", "_v.*"
-    )
-
-
-def committed_version(spark: SparkSession, store: str) -> int | None:
-    """The newest store version whose commit marker exists."""
-    try:
-        marks = spark.read.parquet(f"{store}/_commits")
-    except AnalysisException as error:  # no commit yet
-        if not sinks.is_missing(error):
-            raise
-        return None
-    row = marks.agg(F.max("epoch")).first()
-    return None if row is None else row[0]
-
-
-def upsert_pages(spark: SparkSession, batch: DataFrame, store: str, epoch_id: int) -> None:
-    """Merges one batch of pages into the store as version ``epoch_id``.
+def upsert_pages(batch: DataFrame, store: str, epoch_id: int) -> None:
+    """Adds one batch of pages to the store.
 
     A URL keeps the row with the highest ``page_id`` whichever order rows are
     applied in; re-applying a batch changes nothing.
     """
-    previous = committed_version(spark, store)
-    if previous is not None and previous >= epoch_id:
-        return  # already applied
-    incoming = batch.select(*STORE_COLUMNS)
-    if previous is not None:
-        current = spark.read.parquet(f"{store}/version={previous}").select(*STORE_COLUMNS)
-        incoming = current.unionByName(incoming)
-    _latest(incoming).write.mode("overwrite").parquet(f"{store}/version={epoch_id}")
-    sinks.write_epoch(spark.createDataFrame([(1,)], "applied INT"), f"{store}/_commits", epoch_id)
+    sinks.append_latest(batch.select("url", "page_id", "fetched_at", "html"), store, epoch_id, ["url"], "page_id")
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    version = committed_version(spark, store)
-    if version is None:
-        return spark.createDataFrame([], "url STRING, page_id BIGINT, fetched_at TIMESTAMP, html STRING")
-    return spark.read.parquet(f"{store}/version={version}").select(*STORE_COLUMNS)
+    return sinks.read_latest(spark, store, STORE_SCHEMA, ["url"], "page_id")
 
 
 def run_upsert_latest_pages(spark: SparkSession, pages_stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
-    sinks.run_batches(pages_stream, lambda b, e: upsert_pages(spark, b, store, e), checkpoint)
+    sinks.run_batches(pages_stream, lambda b, e: upsert_pages(b, store, e), checkpoint)
     return read_store(spark, store)
 
 
 # ---------------------------------------------------------------------------
 # Extraction
 
+#: The page log is stored by listing in so many buckets.
+LISTING_BUCKETS = 256
+
 PAGE_LOG_SCHEMA = (
-    "page_id BIGINT, url STRING, listing_url STRING, page_no INT, has_next BOOLEAN, "
-    f"cards ARRAY<{extract.CARD_TYPE.simpleString()}>"
+    "url STRING, page_id BIGINT, listing_url STRING, page_no INT, has_next BOOLEAN, "
+    f"cards ARRAY<{extract.CARD_TYPE.simpleString()}>, bucket INT"
+)
+
+CARD_COLUMNS = ["page_id", "card_no", *POSTING_COLUMNS, "valid", "reject_reason"]
+CARD_LOG_SCHEMA = (
+    "listing_url STRING, epoch BIGINT, checked ARRAY<STRUCT<page_id: BIGINT, card_no: INT, "
+    + ", ".join(f"{c}: {'INT' if c in ('min_salary', 'max_salary') else 'STRING'}" for c in POSTING_COLUMNS)
+    + ", valid: BOOLEAN, reject_reason: STRING>>"
 )
 
 
 def extract_batch(spark: SparkSession, batch: DataFrame, taxonomy: DataFrame, out: str, epoch_id: int) -> None:
     """Processes one micro-batch of pages for streaming extraction."""
     manifest = extract.listing_manifest(taxonomy)
+    bucket = F.pmod(F.xxhash64("listing_url"), F.lit(LISTING_BUCKETS)).cast("int").alias("bucket")
     parsed = extract.parse_pages(batch.select("page_id", "html"))
     labelled = extract.label_pages(batch.select("page_id", "url").join(parsed, "page_id"), manifest)
-    sinks.write_epoch(
-        labelled.select("page_id", "url", "listing_url", "page_no", "has_next", "cards"), f"{out}/pages", epoch_id
+    sinks.append_latest(
+        labelled.select("url", "page_id", "listing_url", "page_no", "has_next", "cards", bucket),
+        f"{out}/pages", epoch_id, ["url"], "page_id", "bucket",
     )
-    pages = sinks.read_log(spark, f"{out}/pages", PAGE_LOG_SCHEMA).filter(F.col("epoch") <= epoch_id)
-    touched = pages.filter(F.col("epoch") == epoch_id).select("listing_url").distinct()
-    meta = pages.select("page_id", "listing_url", "page_no", "has_next").join(touched, "listing_url")
-    kept = extract.reachable_pages(meta).select("page_id")
+    touched = extract.label_pages(batch.select("url"), manifest).select("listing_url", bucket).distinct()
+    buckets = [row.bucket for row in touched.select("bucket").distinct().collect()]
+    pages = sinks.read_latest(
+        spark, f"{out}/pages", PAGE_LOG_SCHEMA, ["url"], "page_id", F.col("bucket").isin(buckets)
+    ).join(touched.select("listing_url"), "listing_url")
+    # A listing has few pages and a page few cards, so the cards of a listing fit in a row.
     labels = manifest.select("listing_url", "job_category", "job_sub_category").distinct()
-    cards = extract.explode_cards(
-        pages.select("page_id", "listing_url", "cards").join(kept, "page_id").join(labels, "listing_url")
-    )
-    checked = extract.card_fields(cards).select(
-        "listing_url", "page_id", "card_no", *POSTING_COLUMNS, "valid", "reject_reason"
+    cards = extract.explode_cards(extract.until_last_page(pages).select("page_id", "listing_url", "cards").join(labels, "listing_url"))
+    checked = (
+        extract.card_fields(cards).groupBy("listing_url").agg(F.collect_list(F.struct(*CARD_COLUMNS)).alias("checked"))
     )
-    sinks.write_epoch(checked, f"{out}/cards", epoch_id)
-    sinks.write_epoch(touched, f"{out}/listings", epoch_id)
-
-
-CARD_LOG_SCHEMA = (
-    "listing_url STRING, page_id BIGINT, card_no INT, "
-    + ", ".join(f"{c} {'INT' if c in ('min_salary', 'max_salary') else 'STRING'}" for c in POSTING_COLUMNS)
-    + ", valid BOOLEAN, reject_reason STRING"
-)
+    # A listing that has lost its cards gets a row too: it replaces the earlier one.
+    current = touched.select("listing_url", F.lit(epoch_id).cast("long").alias("epoch")).join(checked, "listing_url", "left")
+    sinks.append_latest(current, f"{out}/cards", epoch_id, ["listing_url"], "epoch")
 
 
 def current_cards(spark: SparkSession, out: str) -> DataFrame:
-    """Checked cards of every listing as of its latest processed epoch."""
-    latest = sinks.read_log(spark, f"{out}/listings", "listing_url STRING").groupBy("listing_url").agg(
-        F.max("epoch").alias("epoch")
-    )
-    cards = sinks.read_log(spark, f"{out}/cards", CARD_LOG_SCHEMA)
-    return cards.join(latest, ["listing_url", "epoch"]).drop("epoch")
+    """Checked cards of every listing as of the last micro-batch that touched it."""
+    latest = sinks.read_latest(spark, f"{out}/cards", CARD_LOG_SCHEMA, ["listing_url"], "epoch")
+    return latest.select("listing_url", F.inline("checked"))
 
 
 def run_extract_postings(

@@ -2,8 +2,7 @@
 
 Each job is a streaming aggregation in ``update`` mode: Spark keeps the
 running per-key state in the checkpoint and emits only the keys a micro-batch
-changed; the sink logs them per epoch and readers take the latest value per
-key. Means are kept as exact sums and counts in the state and rounded only
+changed; the sink logs them and readers take the latest value per key. Means are kept as exact sums and counts in the state and rounded only
 when read, never from rounded partial means.
 """
 
@@ -65,14 +64,14 @@ def salary_report_from_sums(sums: DataFrame) -> DataFrame:
 
 def run_keyword_counts(spark: SparkSession, postings_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Processes the available postings and returns the current keyword counts."""
-    sinks.run_update_log(keyword_counts(postings_stream), out, checkpoint)
-    return sinks.latest_per_key(sinks.read_log(spark, out, "keyword STRING, count BIGINT"), ["keyword"])
+    sinks.run_update_log(keyword_counts(postings_stream), out, checkpoint, ["keyword"])
+    return sinks.read_updates(spark, out, "keyword STRING, count BIGINT", ["keyword"])
 
 
 def run_zone_counts(spark: SparkSession, postings_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Processes the available postings and returns the current zone counts."""
-    sinks.run_update_log(zone_counts(postings_stream), out, checkpoint)
-    return sinks.latest_per_key(sinks.read_log(spark, out, "area STRING, count BIGINT"), ["area"])
+    sinks.run_update_log(zone_counts(postings_stream), out, checkpoint, ["area"])
+    return sinks.read_updates(spark, out, "area STRING, count BIGINT", ["area"])
 
 
 SUMS_SCHEMA = (
@@ -83,6 +82,5 @@ SUMS_SCHEMA = (
 
 def run_salary_report(spark: SparkSession, postings_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Processes the available postings and returns the current pay-by-category report."""
-    sinks.run_update_log(salary_sums(postings_stream), out, checkpoint)
-    sums = sinks.latest_per_key(sinks.read_log(spark, out, SUMS_SCHEMA), ["job_category"])
-    return salary_report_from_sums(sums)
+    sinks.run_update_log(salary_sums(postings_stream), out, checkpoint, ["job_category"])
+    return salary_report_from_sums(sinks.read_updates(spark, out, SUMS_SCHEMA, ["job_category"]))

@@ -3,6 +3,7 @@ and the final result equals the batch job on the whole table."""
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -108,6 +109,44 @@ def test_replayed_epoch_is_idempotent(spark, data_root):
     assert len(merged) == batch_jobs.batches.read_batches(lines).count()
 
 
+def test_spans_cover_all_epochs_and_stay_few():
+    for epochs in range(600):
+        spans = sinks.live_spans(epochs)
+        assert [e for a, b in spans for e in range(a, b)] == list(range(epochs))
+        assert len(spans) <= 7 * 4
+    assert sinks.live_spans(19) == [(0, 8), (8, 16), (16, 17), (17, 18), (18, 19)]
+
+
+def test_latest_rows_survive_merges_and_replays(spark):
+    folder = tempfile.mkdtemp(prefix="latest-")
+    schema = "k STRING, at BIGINT, v STRING"
+    expected = {}
+    for epoch in range(10):
+        rows = [("same", epoch, f"v{epoch}"), (None, -epoch, f"n{epoch}"), (f"k{epoch}", 0, "own")]
+        batch = spark.createDataFrame(rows, schema)
+        if epoch in (7, 9):  # a stop after the rows were written, before the epoch was marked as done
+            first, end = sinks.live_spans(epoch + 1)[-1]
+            batch.limit(1).write.parquet(f"{folder}/rows/span={first}-{end}")
+        sinks.append_latest(batch, folder, epoch, ["k"], "at")
+        sinks.append_latest(batch.limit(0), folder, epoch, ["k"], "at")  # already applied: changes nothing
+        expected |= {"same": f"v{epoch}", f"k{epoch}": "own"}
+    expected[None] = "n0"
+    assert {r.k: r.v for r in sinks.read_latest(spark, folder, schema, ["k"], "at").collect()} == expected
+    # The first eight epochs lie in one span: reading doesn't need their own files.
+    assert sinks.live_spans(sinks.epochs_done(spark, folder)) == [(0, 8), (8, 9), (9, 10)]
+
+
+def test_page_log_reads_only_touched_buckets(spark):
+    folder = tempfile.mkdtemp(prefix="buckets-")
+    schema = "k STRING, at BIGINT, bucket INT"
+    sinks.append_latest(spark.createDataFrame([("a", 1, 1), ("b", 1, 2)], schema), folder, 0, ["k"], "at", "bucket")
+    for part in glob.glob(f"{folder}/rows/*/bucket=1/*.parquet"):
+        with open(part, "wb") as file:  # made unreadable for the test: opening it would fail
+            file.write(b"not a table")
+    read = sinks.read_latest(spark, folder, schema, ["k"], "at", F.col("bucket").isin([2]))
+    assert [r.k for r in read.collect()] == ["b"]
+
+
 def test_page_store_and_streaming_extraction(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     pages = spark.read.parquet(os.path.join(data_dir, "listing_pages.parquet"))
