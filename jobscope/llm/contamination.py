@@ -20,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.llm.storage import stored
+
 WINDOW = 13
 #: A shard is closed once it has this many words.
 SHARD_WORDS = 4_000_000
-#: Characters of benchmark text that one pass over the documents looks for.
-PASS_CHARS = 50_000_000
+#: Characters of benchmark text that one pass over the documents looks for; they take about 80 bytes each in memory.
+PASS_CHARS = 10_000_000
 #: Every so many text positions keep their place in the suffix order.
 SAMPLE_STEP = 16
 
@@ -270,8 +272,8 @@ def find_contamination(
     for k in range(passes):
         part = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).collect()
         rows = _find(rows, Phrases([(r.item_id, r.text) for r in part], window)).withColumnRenamed("found", f"found_{k}")
-        if k == passes - 1:
-            rows = rows.drop("text")
+        # A pass is written before the next one begins, so a task holds the phrases of one pass only.
+        rows = rows.drop("text") if k == passes - 1 else stored(rows, "contamination")
         found.append(f"found_{k}")
     spans = F.array_sort(F.flatten(F.array(*[f"{f}.spans" for f in found])))
     merged = F.aggregate(

@@ -32,8 +32,9 @@ from jobscope.llm.storage import stored
 
 #: Tokens per block and, on average, per shard.
 BLOCK_TOKENS = 4_000_000
-#: A context's successors are dealt over so many shards.
-CONTEXT_PARTS = 16
+#: A context's successors are dealt over at least so many shards, and over one in so many of a large corpus's shards:
+#: the messages about a frequent word grow with the number of blocks.
+CONTEXT_PARTS, CONTEXT_SHARE = 16, 256
 #: Added to the count of every word, known or not.
 ADDED = 0.1
 
@@ -174,7 +175,7 @@ class Block:
         self.before = before
         context, word = np.divmod(pairs, len(hashes))
         self.word_shard = (self.words % np.uint64(shards)).astype(np.int64)
-        part = hashes[word] % np.uint64(CONTEXT_PARTS)
+        part = hashes[word] % np.uint64(max(CONTEXT_PARTS, shards // CONTEXT_SHARE))
         self.pair_shard = (((hashes[context] >> np.uint64(8)) + part) % np.uint64(shards)).astype(np.int64)
         self.word_order = np.argsort(self.word_shard, kind="stable")
         # Within a shard by context, then by successor.
@@ -185,13 +186,9 @@ class Block:
     def requests(self, block: int, shards: int) -> Iterator[dict]:
         word_counts = np.bincount(self.tokens[self.train], minlength=len(self.words)).astype(np.uint32)
         pair_counts = np.bincount(self.pair_of[self.train], minlength=len(self.context)).astype(np.uint32)
-        word_ends = np.searchsorted(self.word_shard[self.word_order], np.arange(shards + 1))
-        pair_ends = np.searchsorted(self.pair_shard[self.pair_order], np.arange(shards + 1))
-        for shard in range(shards):
-            words = self.word_order[word_ends[shard] : word_ends[shard + 1]]
-            pairs = self.pair_order[pair_ends[shard] : pair_ends[shard + 1]]
-            if not len(words) and not len(pairs):
-                continue
+        asked = np.union1d(self.word_shard, self.pair_shard)
+        parts = lambda order, shard: np.split(order, np.searchsorted(shard[order], asked[1:]))
+        for shard, words, pairs in zip(asked.tolist(), parts(self.word_order, self.word_shard), parts(self.pair_order, self.pair_shard)):
             contexts, sizes = np.unique(self.context[pairs], return_counts=True)
             yield {
                 "block": block, "shard": shard, "words": self.words[words].tobytes(), "word_counts": word_counts[words].tobytes(),

@@ -70,6 +70,15 @@ def test_language_model_matches_direct_counts(docs):
     assert language_model.score_texts(empty(docs), held).count() == 0
 
 
+def test_language_model_scores_alike_in_many_shards(docs, monkeypatch):
+    held = F.pmod("doc_id", F.lit(4)) == 0
+    once = sorted(tuple(r) for r in language_model.score_texts(docs, held).collect())
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 500)
+    monkeypatch.setattr(language_model, "CONTEXT_SHARE", 1)
+    for a, b in zip(sorted(tuple(r) for r in language_model.score_texts(docs, held).collect()), once, strict=True):
+        assert a == pytest.approx(b)
+
+
 def test_pointers_and_trie_find_every_pair():
     rng = np.random.default_rng(1)
     keys = np.unique(rng.integers(0, 2**63, 400, dtype=np.int64).astype(np.uint64))
