@@ -165,14 +165,15 @@ class Block:
     def __init__(self, row: dict, shards: int):
         self.ids, self.lengths = row["doc_ids"], np.array(row["lengths"], dtype=np.int64)
         self.words = np.frombuffer(row["words"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], np.uint32).astype(np.int64)
+        self.tokens = np.frombuffer(row["tokens"], np.uint32)
         self.train = np.repeat(np.array(row["train"], dtype=bool), self.lengths)
         self.starts = np.cumsum(self.lengths) - self.lengths
         hashes = np.append(self.words, np.uint64(START))
-        before = np.concatenate([[0], self.tokens[:-1]])
-        before[self.starts] = len(self.words)
-        pairs, self.pair_of = np.unique(before * len(hashes) + self.tokens, return_inverse=True)
-        self.before = before
+        self.before = np.roll(self.tokens, 1)
+        self.before[self.starts] = len(self.words)
+        pairs, pair_of = np.unique(self.before.astype(np.int64) * len(hashes) + self.tokens, return_inverse=True)
+        self.pair_of = pair_of.astype(np.uint32)
+        del pair_of
         context, word = np.divmod(pairs, len(hashes))
         self.word_shard = (self.words % np.uint64(shards)).astype(np.int64)
         part = hashes[word] % np.uint64(max(CONTEXT_PARTS, shards // CONTEXT_SHARE))
@@ -186,7 +187,7 @@ class Block:
     def requests(self, block: int, shards: int) -> Iterator[dict]:
         word_counts = np.bincount(self.tokens[self.train], minlength=len(self.words)).astype(np.uint32)
         pair_counts = np.bincount(self.pair_of[self.train], minlength=len(self.context)).astype(np.uint32)
-        asked = np.union1d(self.word_shard, self.pair_shard)
+        asked = np.flatnonzero(np.bincount(self.word_shard, minlength=shards) + np.bincount(self.pair_shard, minlength=shards))
         parts = lambda order, shard: np.split(order, np.searchsorted(shard[order], asked[1:]))
         for shard, words, pairs in zip(asked.tolist(), parts(self.word_order, self.word_shard), parts(self.pair_order, self.pair_shard)):
             contexts, sizes = np.unique(self.context[pairs], return_counts=True)
