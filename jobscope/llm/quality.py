@@ -1,9 +1,9 @@
 """Line-first quality rules, evaluated with built-in functions only.
 
-Lines are judged first: those without sentence punctuation, navigation bars,
-boilerplate and symbol noise fail and leave the text. A document is rejected
-when too much of its text failed, or when the whole text is too short or
-repeats itself.
+Lines are judged first: those without any sentence mark, navigation bars,
+boilerplate and symbol noise fail and leave the text. A line may lack its last
+mark, and Thai and Lao text has none. A document is rejected when too much of
+its text failed, or when the whole text is too short or repeats itself.
 """
 
 from __future__ import annotations
@@ -30,8 +30,25 @@ BOILERPLATE = [
     "terms of use",
 ]
 
-#: A line ends a sentence with one of these, closing quotes and brackets aside.
-SENTENCE_END = "[.!?:;\\u2026\\u3002\\uFF01\\uFF1F][\"'\\u201D\\u2019\\u00BB)\\]]*\\s*$"
+#: Sentence marks of scripts other than Latin, Greek and Cyrillic, from Armenian to Chinese.
+OTHER_MARKS = (
+    "\\u0589\\u061B\\u061D-\\u061F\\u06D4\\u0700-\\u0702\\u07F9\\u0837\\u0839\\u083D\\u083E\\u0964\\u0965\\u0DF4\\u0E2F\\u0E5A\\u0E5B"
+    "\\u0F0D-\\u0F11\\u104A\\u104B\\u1362\\u1364-\\u1368\\u166E\\u1735\\u1736\\u17D4-\\u17D6\\u1803\\u1809\\u1944\\u1945\\u1AA8-\\u1AAB"
+    "\\u1B5A\\u1B5B\\u1B5E\\u1B5F\\u1C3B\\u1C3C\\u1C7E\\u1C7F\\u2CF9-\\u2CFB\\u3002\\uA4FF\\uA60E\\uA60F\\uA6F3\\uA6F7\\uA876\\uA877\\uA8CE\\uA8CF"
+    "\\uA92F\\uA9C8\\uA9C9\\uAA5D-\\uAA5F\\uAAF0\\uAAF1\\uABEB\\uFE52\\uFE56\\uFE57\\uFF01\\uFF0E\\uFF1A\\uFF1B\\uFF1F\\uFF61\\x{11141}-\\x{11143}"
+)
+
+_CLOSING = "[\"'\\p{Pe}\\p{Pf}\\p{Pi}]*"
+#: The end of a sentence, in a line or at its end; a colon or semicolon counts at the end of the line only.
+SENTENCE_MARK = (
+    f"[.!?\\u037E\\u2026\\u203C\\u203D\\u2047-\\u2049]{_CLOSING}(?:[\\s\\p{{Z}}\\p{{Cf}}]|$)"
+    f"|[{OTHER_MARKS}]|[:;]{_CLOSING}[\\s\\p{{Z}}\\p{{Cf}}]*$"
+)
+#: Running text of scripts that mark no sentences, Thai and Lao: many letters in a line.
+UNMARKED_TEXT = "(?:[\\p{IsThai}\\p{IsLao}][^\\p{IsThai}\\p{IsLao}]*){40}"
+
+#: Symbols that are noise; those of amounts, shares and numbers, and an ampersand between names, are not.
+SYMBOL_NOISE = "[*|<>]|[#$%](?![0-9])(?<![0-9]\\s?.)|&&"
 
 
 def _let(value: Column, body) -> Column:
@@ -69,8 +86,8 @@ def repeated_words(words: Column) -> Column:
 def line_fails(line: Column) -> Column:
     """True for a line with words that isn't running text."""
     n = F.regexp_count(line, F.lit(WORD_PATTERN))
-    symbols = F.regexp_count(line, F.lit("[#*$%&|<>]"))
-    unpunctuated = ~line.rlike(SENTENCE_END)
+    symbols = F.regexp_count(line, F.lit(SYMBOL_NOISE))
+    unpunctuated = ~line.rlike(SENTENCE_MARK) & ~line.rlike(UNMARKED_TEXT)
     furniture = (n <= 12) & F.lower(line).rlike("|".join(BOILERPLATE))
     return (n > 0) & (unpunctuated | (symbols * 10 > n) | furniture)
 

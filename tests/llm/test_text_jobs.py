@@ -244,6 +244,21 @@ def test_quality_measures_and_verdict(spark, docs):
         assert (r.n_words, r.word_chars, r.n_repeat_words, r.kept) == (len(w), sum(map(len, w)), len(inside), "x")
 
 
+def test_running_text_stays_in_every_script(spark):
+    rng = random.Random(12)
+    good = [
+        ". ".join(sentence(rng, 12) for _ in range(4)),  # only the last mark is missing
+        "यह एक लंबा वाक्य है। " * 2 + "यह दूसरा वाक्य है।",
+        "کیا یہ ایک سوال ہے؟",
+        "今天天气很好。我们去公园玩",
+        "วันนี้อากาศดีมาก เราจึงไปเดินเล่นที่สวนสาธารณะ แล้วกลับบ้านตอนเย็น",
+        "Sales at Smith & Sons rose by 5% to $30.",
+    ]
+    bad = ["Home About Products Contact", "ง่าย เมนู", "one | two. | three", "word%%% more&&& noise###."]
+    table = spark.createDataFrame([(1, "\n".join([*good, *bad]))], "doc_id long, text string")
+    assert quality.assess_quality(table).first().cleaned_text.split("\n") == good
+
+
 def test_packing_is_lossless(docs):
     import os
 
