@@ -118,9 +118,10 @@ def assess_quality(
         return F.struct(F.size(w).cast("long").alias("n"), chars(w).alias("chars"), repeated_words(w).alias("repeated"))
 
     def of_lines(lines: Column) -> Column:
-        good = F.filter(lines, lambda x: ~line_fails(x))
+        # Blank lines never fail, so paragraphs stay apart in the cleaned text.
+        good, worded = F.filter(lines, lambda x: ~line_fails(x)), F.filter(lines, lambda x: x.rlike(WORD_PATTERN))
         return F.struct(
-            (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("repeated"),
+            _let(worded, lambda w: F.struct((F.size(w) - F.size(F.array_distinct(w))).cast("long").alias("repeated"), chars(w).alias("chars"))).alias("worded"),
             chars(lines).alias("chars"),
             _let(good, lambda g: F.struct(F.array_join(g, "\n").alias("text"), chars(g).alias("chars"))).alias("good"),
         )
@@ -128,7 +129,7 @@ def assess_quality(
     # Each of the two values is computed once per row and then only read.
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.filter(F.split(text, "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD_PATTERN))
+    lines = F.split(text, "\n")
     judged = docs.select(
         *[F.col(c).alias(f"kept_{i}") for i, c in enumerate(keep)],
         F.col(id_col).alias("doc_id"),
@@ -143,12 +144,12 @@ def assess_quality(
         "n_words": n,
         "word_chars": F.col("words.chars"),
         "n_symbols": F.col("n_symbols"),
-        "n_dup_lines": F.col("lines.repeated"),
+        "n_dup_lines": F.col("lines.worded.repeated"),
         "n_repeat_words": repeated,
         "removed_chars": removed,
         "cleaned_text": F.col("lines.good.text"),
         "base_failed": base_failed,
-        "kept": ~base_failed & (removed <= F.col("lines.chars") * max_removed),
+        "kept": ~base_failed & (removed <= F.col("lines.worded.chars") * max_removed),
     }
     return judged.select(
         *[F.col(f"kept_{i}").alias(c) for i, c in enumerate(keep)], *[v.alias(k) for k, v in measures.items() if k not in keep]

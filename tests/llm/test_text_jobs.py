@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from jobscope.llm import archives, chat, components, contamination, language_model, mixing, packing, page_text, quality, similarity, toxicity
 
 WORDS = [f"w{i}" for i in range(300)]
@@ -259,6 +260,16 @@ def test_running_text_stays_in_every_script(spark):
     assert quality.assess_quality(table).first().cleaned_text.split("\n") == good
 
 
+def test_failed_lines_leave_the_corpus(spark):
+    rng = random.Random(13)
+    good = ". ".join(sentence(rng, 12) for _ in range(4)) + "."
+    text = f"{good}\n\nhome | news | about\nThe end.\n"
+    docs = spark.createDataFrame([(1, text, len(text)), (2, "short.", 6)], "doc_id long, text string, n_chars int")
+    cleaned = f"{good}\n\nThe end.\n"
+    got = corpus_pipeline.keep_good_text(spark, docs, "")
+    assert got.dtypes == docs.dtypes and [tuple(r) for r in got.collect()] == [(1, cleaned, len(cleaned))]
+
+
 def test_packing_is_lossless(docs):
     import os
 
