@@ -14,6 +14,7 @@ edge per document, not one per pair.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import ceil, log10
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from jobscope.llm.storage import stored
 
 SHINGLE_WORDS = 3
 GROUPS = 64
-#: Smallest hashes under so many orders; two sets with nine tenths in common share none of them once in 10**8 pairs.
-MEETINGS = 8
+#: Two sets that are just alike enough miss each other once in 10**MISS_DIGITS pairs at most.
+MISS_DIGITS = 8
 #: A block with more documents is dealt into parts, and every two parts meet in a block of their own.
 BLOCK_DOCS = 4_000
 #: The same for comparing whole sets, in shingles.
@@ -37,7 +38,13 @@ SALTS = 64
 #: Rows that one task takes from several small blocks.
 TASK_ROWS = 100_000
 
-_ODD = [np.uint64(int(xxhash.xxh3_64_intdigest(str(i)) | 1)) for i in range(MEETINGS + 6)]
+_ODD = [np.uint64(int(xxhash.xxh3_64_intdigest(str(i)) | 1)) for i in range(3)]
+
+
+def _orders(percent: int) -> list[np.uint64]:
+    """Factors that order hashes anew, as many as let sets with ``percent`` in common share a smallest hash under one."""
+    n = 1 if percent >= 100 else ceil(round(MISS_DIGITS / -log10(1 - percent / 100), 6))
+    return [np.uint64(int(xxhash.xxh3_64_intdigest(f"order {i}") | 1)) for i in range(n)]
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -168,7 +175,7 @@ def _dealt(rows: DataFrame, weight: str, most: int) -> DataFrame:
     return rows.join(heavy, ["block", "salt"], "left").withColumn("meeting", F.explode(meets)).withColumn("block", F.xxhash64("block", "meeting")).drop("meeting", "parts", "salt")
 
 
-def _sketches(docs: DataFrame, words: int) -> DataFrame:
+def _sketches(docs: DataFrame, words: int, orders: list[np.uint64]) -> DataFrame:
     """n (shingles), set (a hash of the whole set), smallest (hashes to meet by) and counts of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +184,7 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
             for text in batch.column(1):
                 own = shingles(text.as_py(), words)
                 counts = np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
-                smallest = [int((_mixed(own * _ODD[i])).min().view(np.int64)) for i in range(MEETINGS)] if len(own) else []
+                smallest = [int((_mixed(own * order)).min().view(np.int64)) for order in orders] if len(own) else []
                 kind = np.uint8 if counts.max() < 256 else np.uint32
                 rows.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), smallest, counts.astype(kind).tobytes()))
             n, whole, smallest, counts = zip(*rows) if rows else ([], [], [], [])
@@ -199,7 +206,8 @@ def link_similar(
     without an id stay without a component. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = stored(_sketches(rows, words), "sketches")
+    orders = _orders(percent)
+    sketches = stored(_sketches(rows, words, orders), "sketches")
     nodes = sketches.filter("n > 0 and doc_id is not null")
     first = F.min(F.struct("doc_id", "n", "smallest", "counts")).alias("first")
     firsts = stored(nodes.groupBy("set").agg(first).select("set", "first.*"), "sketches")
@@ -208,7 +216,7 @@ def link_similar(
     meetings = firsts.select("doc_id", "n", "counts", F.posexplode("smallest").alias("which", "least"), F.lit(1).alias("one"))
     meetings = meetings.withColumn("block", F.xxhash64("which", "least")).drop("which", "least")
     tasks = lambda amount, most: max(1, -(-int(amount or 0) // most))
-    spread = tasks(firsts.count() * MEETINGS, TASK_ROWS)
+    spread = tasks(firsts.count() * len(orders), TASK_ROWS)
     possible = (
         _dealt(meetings, "one", BLOCK_DOCS).select("doc_id", "n", "counts", "block")
         .groupBy(F.pmod("block", F.lit(spread)).alias("task"))

@@ -135,6 +135,15 @@ def test_similarity_matches_all_pairs(docs):
     assert similarity.link_similar(empty(docs)).count() == 0
 
 
+def test_corpus_keeps_one_of_shortened_copies(spark):
+    rng = random.Random(14)
+    texts = [sentence(rng, 200) for _ in range(20)]
+    shorter = [" ".join(t.split()[:170]) for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts + shorter)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()) == list(range(20))
+    assert len(similarity._orders(90)) == 8 and len(similarity._orders(80)) == 12
+
+
 def test_large_blocks_are_split_without_losing_links(docs, monkeypatch):
     whole = sorted(similarity.link_similar(docs).collect())
     monkeypatch.setattr(similarity, "BLOCK_DOCS", 2)
