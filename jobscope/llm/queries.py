@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.llm import archives, contamination, language_model, mixing, packing, page_text, quality, similarity, toxicity
+from jobscope.llm import (
+    archives,
+    collocations,
+    contamination,
+    language_model,
+    mixing,
+    packing,
+    page_text,
+    quality,
+    repeated_text,
+    similarity,
+    toxicity,
+)
 from jobscope.sources.tables import load_table
 
 
@@ -64,3 +76,14 @@ def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """All web pages written as WARC archives, and the ordered capture history read back from them."""
     return archives.archive_pages(load_table(spark, data_dir, "pages"))
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep company most."""
+    return collocations.mine_collocations(load_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat earlier text, and a digest of the other words."""
+    found = repeated_text.remove_repeats(load_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
