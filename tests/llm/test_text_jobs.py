@@ -168,7 +168,26 @@ def test_toxicity_separates_held_out_texts(spark, docs):
     assert sum(r.predicted == r.toxic for r in got) >= 0.97 * len(got)
     odd = toxicity.score_toxicity(docs, model).collect()
     assert len(odd) == docs.count() and all(0 <= r.score <= 1 for r in odd)
-    assert toxicity.fit_toxicity([], []).score(0.0) == 0.0
+    assert toxicity.fit_toxicity([], []).score(np.array([3])) == 0.0
+
+
+def test_toxicity_learns_word_beginnings_in_every_language_and_ignores_length():
+    rng = random.Random(15)
+    # Invented stand-ins for abuse: whole words in one language, beginnings with changing ends in the other.
+    rude = {"w": lambda: rng.choice(["blorgface", "snizzler"]), "ü": lambda: "zwörplik" + rng.choice(WORDS)}
+    plain = lambda lang, n: [lang + rng.choice(WORDS) for _ in range(n)]
+
+    def text(lang: str, toxic: bool) -> str:
+        words = plain(lang, 90)
+        return " ".join(w if not toxic or rng.random() > 0.04 else rude[lang]() for w in words)
+
+    texts = {(lang, toxic): [text(lang, toxic) for _ in range(200)] for lang in rude for toxic in (True, False)}
+    learnt = [[t for lang in rude for t in texts[lang, toxic][:120]] for toxic in (True, False)]
+    model = toxicity.fit_toxicity(*learnt)
+    saved = toxicity.savings(model.ordinary, model.toxic)
+    for (lang, toxic), own in texts.items():
+        assert sum((model.score(saved(t)) >= 0.5) == toxic for t in own[120:]) >= 72
+    assert model.score(saved(" ".join(texts["w", False][:150] + texts["ü", False][:150]))) < 0.5
 
 
 def test_contamination_matches_direct_search(spark, docs):
