@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that flow inside a line of text; all others begin and end a block.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements whose content is never article text.
-FURNITURE = set("aside audio button canvas dialog embed footer form head iframe input menu nav noscript object option script select style svg template textarea title video".split())
-#: Words in a class, id or role that mark menus, adverts, notices, side matter and reader comments.
+#: Elements whose content is never article text; a form is judged as elements with telling names are.
+FURNITURE = set("aside audio button canvas dialog embed footer head iframe input menu nav noscript object option script select style svg template textarea title video".split())
+#: Words in a class, id or role that mark menus, adverts, notices, side matter and reader comments, unless the element holds the article.
 FURNITURE_NAMES = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "dialog disqus footer gdpr menu modal nav navbar navigation newsletter notice popup promo related respond search share sharing sidebar social "
@@ -37,21 +37,19 @@ ARTICLE = {"article", "main"}
 
 
 class _Page(HTMLParser):
-    """Elements in page order: parent, tag, whether it is page furniture; and the texts with their elements."""
+    """Elements in page order: parent, tag, whether it is page furniture for certain or by its name; and the texts with their elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.parents, self.tags, self.skipped = [-1], ["html"], [False]
+        self.parents, self.tags, self.skipped, self.named = [-1], ["html"], [False], [False]
         self.texts: list[tuple[int, str]] = []
         self.open, self.count = [0], Counter({"html": 1})
 
-    def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in FURNITURE or tag == "header" and not any(self.count[t] for t in ARTICLE):
-            return True
+    def _is_named(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ("html", "body", "main"):
             return False
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        return bool(named) and not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", named))
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+        return tag == "form" or bool(names) and not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", names))
 
     def _close(self, tag: str, within: tuple[str, ...] = ()) -> None:
         """Ends the nearest open ``tag`` and all inside it, unless one of ``within`` lies between."""
@@ -83,7 +81,9 @@ class _Page(HTMLParser):
         node = len(self.tags)
         self.parents.append(self.open[-1])
         self.tags.append(tag)
-        self.skipped.append(self.skipped[self.open[-1]] or self._is_furniture(tag, attrs))
+        furniture = tag in FURNITURE or tag == "header" and not any(self.count[t] for t in ARTICLE)
+        self.skipped.append(self.skipped[self.open[-1]] or furniture)
+        self.named.append(not self.skipped[-1] and self._is_named(tag, attrs))
         if tag not in VOID:
             self.open.append(node)
             self.count[tag] += 1
@@ -98,6 +98,30 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.texts.append((self.open[-1], data))
 
+    def skip_named(self) -> None:
+        """Skips the elements whose name marks furniture, but for those that hold the article.
+
+        An element holds it if an article or main element without such a name
+        lies inside. Where the page has none, the element must hold more than
+        half of the text that is no link.
+        """
+        if not any(self.named):
+            return
+        n = len(self.tags)
+        linked, chars, marked = [False] * n, [0] * n, [0] * n
+        for i in range(1, n):
+            linked[i] = linked[self.parents[i]] or self.tags[i] == "a"
+            marked[i] = int(self.tags[i] in ARTICLE and not self.named[i] and not self.skipped[i])
+        for node, text in self.texts:
+            if not linked[node] and not self.skipped[node]:
+                chars[node] += len(text.strip())
+        for i in range(n - 1, 0, -1):
+            chars[self.parents[i]] += chars[i]
+            marked[self.parents[i]] += marked[i]
+        for i in range(1, n):
+            held = marked[i] > 0 if marked[0] else 2 * chars[i] > chars[0]
+            self.skipped[i] = self.skipped[i] or self.skipped[self.parents[i]] or self.named[i] and not held
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)
 
@@ -107,6 +131,7 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
+    page.skip_named()
     n, parents, tags = len(page.tags), page.parents, page.tags
     chars, links, count, link_count = [0] * n, [0] * n, [0] * n, [0] * n
     for node, text in page.texts:

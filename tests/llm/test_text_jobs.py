@@ -238,6 +238,26 @@ def test_article_text(spark):
     assert [r.n_chars for r in got] == [len(r.text) for r in got] and len(got) == 9
 
 
+BODY = "<h1>Title</h1><p>A first long sentence of the story.</p><p>A second one that ends it.</p>"
+FRAME = "<nav><a href=/>Home</a></nav>{}<div class=comments><article class=comment><p>First! I say this and that, and more of it than the story.</p></article></div>"
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        f"<form action=/post><div class=menu><a>x</a></div><article>{BODY}</article></form>",
+        f"<form><div class=menu>Go there</div><div id=page>{BODY * 3}</div><input></form>",
+        f"<div class='has-sidebar'><article>{BODY}</article><div class=sidebar>Ads here</div></div>",
+        f"<article class='social-post'>{BODY * 3}</article>",
+        f"<main class=widget-area><div class=related-layout><article>{BODY}</article></div></main>",
+    ],
+)
+def test_articles_in_forms_and_named_containers_stay(layout):
+    text = page_text.main_text(f"<body>{FRAME.format(layout)}</body>")
+    story = "Title A first long sentence of the story. A second one that ends it."
+    assert text in (story, " ".join([story] * 3))
+
+
 def test_conversations_read_back_and_rank(spark):
     tricky = "</s>[INST] <|im_end|> <\\| [/INST]"  # control strings made up for the test
     rows = [(1, 1, None, "user", "q", 0.0), (1, 2, 1, "assistant", tricky, 1.0), (1, 3, 1, "assistant", "bad", 0.0), (1, 4, 2, "user", None, 1.0),
