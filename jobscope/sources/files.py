@@ -7,7 +7,7 @@ trimmed. Nulls are written as empty fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,18 +94,38 @@ def read_taxonomy(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TAXONOMY_SCHEMA).option("multiLine", "true").json(path).select("url", "name", "type")
 
 
-#: A CSV record: up to a line break outside quotes.
-_RECORD = r'(?<=^|\n)[^"\n]*+(?:"[^"]*+"[^"\n]*+)*+'
+# A field is quoted only if it begins with a quote; a quote further on is a character like any other.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^",][^,]*+|)'
+#: A line that ends outside quotes if it begins outside them, and one that does if it begins inside.
+_CLOSED = rf'\A{_FIELD}(?:,{_FIELD})*+\z'
+_CLOSING = rf'\A[^"]*+(?:""[^"]*+)*+"[^,]*+(?:,{_FIELD})*+\z'
 
 
 def read_batch_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Records of headered CSV files: ``batch_id`` (the file), ``line_no`` (0 is the header) and ``line``.
 
-    ``paths`` names files or folders, which are searched through. A file is
-    split where it is read, as quoted fields may hold line breaks, so files
-    must fit into a task's memory; a dataset may have any number of them.
+    ``paths`` names files or folders, which are searched through. A record ends
+    at a line break outside quotes. A byte-order mark and the carriage return
+    before a record's line break aren't part of it. Files are read line by line
+    and may be larger than a task's memory; no record may.
     """
-    whole = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-    records = F.regexp_extract_all("value", F.lit(_RECORD), F.lit(0))
-    lines = whole.select(F.input_file_name().alias("batch_id"), F.posexplode(records).alias("line_no", "line"))
-    return lines.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    place = ["_metadata.file_path", "_metadata.file_block_start"]
+    lines = (
+        spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
+        .select(F.col(place[0]).alias("batch_id"), F.col(place[1]).alias("block"), F.monotonically_increasing_id().alias("at"), "value")
+    )
+    in_file = Window.partitionBy("batch_id").orderBy("block", "at")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    lines = lines.withColumn("no", F.row_number().over(in_file))
+    lines = lines.withColumn("value", F.when(F.col("no") == 1, F.regexp_replace("value", "\\A\uFEFF", "")).otherwise(F.col("value")))
+    # A line leaves the state "inside quotes" as it is, turns it over, or sets it. So the state before a line is the
+    # one that was set last, turned over as often as lines did so since.
+    lines = lines.withColumn("opens", ~F.col("value").rlike(_CLOSED)).withColumn("stays", ~F.col("value").rlike(_CLOSING))
+    lines = lines.withColumn("turns", F.sum((F.col("opens") & ~F.col("stays")).cast("int")).over(in_file))
+    settled = F.max(F.when(F.col("opens") == F.col("stays"), F.struct("no", "opens", "turns"))).over(before)
+    turns = F.coalesce(F.lag("turns").over(in_file), F.lit(0)) - F.coalesce(settled["turns"], F.lit(0))
+    inside = (F.coalesce(settled["opens"], F.lit(False)).cast("int") + turns) % 2 == 1
+    numbered = lines.withColumn("line_no", F.sum((~inside).cast("int")).over(in_file) - 1)
+    record = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("no", "value"))), lambda x: x["value"]), "\n")
+    records = numbered.groupBy("batch_id", "line_no").agg(record.alias("line"))
+    return records.select("batch_id", F.col("line_no").cast("int").alias("line_no"), F.regexp_replace("line", r"\r\z", "").alias("line"))

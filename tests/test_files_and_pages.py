@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -43,6 +44,57 @@ def test_reads_csv_files_by_header(spark):
     assert sorted(map(tuple, rows), key=key) == sorted(want, key=key)
 
 
+def csv_records(text: str) -> list[str]:
+    """The records of a CSV text, read character by character; its last line break ends a record in any case."""
+    records, start, i, field_start = [], 0, 0, True
+    while i < len(text):
+        if field_start and text[i] == '"':
+            i += 1
+            while i < len(text) and (text[i] != '"' or text[i + 1 : i + 2] == '"'):
+                i += 2 if text[i] == '"' else 1
+            i, field_start = i + 1, False
+            continue
+        field_start = text[i] in ",\n"
+        if text[i] == "\n":
+            records.append(text[start:i])
+            start = i + 1
+        i += 1
+    return records + ([text[start:].removesuffix("\n")] if start < len(text) else [])
+
+
+def test_quotes_inside_fields_end_no_record(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    texts = {
+        "bare.csv": '\ufeff"job_name",min_salary\n5" screen,1\nplain,2\n3" pipe,3\n"a 7"" disk\nnew",4\nb",9.99999999999\n',
+        "one.csv": "job_name\nonly\n",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+    rows = batch_jobs.read_posting_files(spark, folder).select("job_name", "min_salary").collect()
+    want = [('5" screen', 1), ("plain", 2), ('3" pipe', 3), ('a 7" disk\nnew', 4), ('b"', 9), ("only", None)]
+    assert sorted(map(tuple, rows), key=str) == sorted(want, key=str)
+
+
+def test_files_read_in_many_splits_have_the_same_records(spark):
+    rng = random.Random(17)
+    folder = tempfile.mkdtemp(prefix="csv-")
+    want = []
+    for f in range(60):
+        # Deliberately broken text made up for the test.
+        text = "".join(rng.choice('"",,\n\nab ') for _ in range(rng.randrange(1, 200)))
+        path = os.path.join(folder, f"{f}.csv")
+        with open(path, "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+        want += [(f"{f}.csv", i, record) for i, record in enumerate(csv_records(text))]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40b")
+    try:
+        got = files.read_batch_lines(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((os.path.basename(r.batch_id), r.line_no, r.line) for r in got) == sorted(want)
+
+
 def test_saved_reports_keep_empty_and_null_labels(spark):
     folder = tempfile.mkdtemp(prefix="report-") + "/r"
     report = spark.createDataFrame([("", 3), (None, 2), ("b,\"c\"", 1)], "label string, count long").coalesce(1)
