@@ -17,6 +17,7 @@ inside the card:
 field               selector                                    value
 ==================  ==========================================  ============
 job_name            ``.job-name a``                             text
+job_link            ``.job-name a``                             href
 job_area            ``.job-area``                               text
 salary_text         ``.job-limit .red``                         text
 requirement_html    ``.job-limit.clearfix > p``                 inner markup
@@ -143,6 +144,7 @@ def _new_card(card_no: int) -> dict:
     card = {f: None for f in TEXT_FIELDS}
     card["card_no"] = card_no
     card["tags"] = []
+    card["job_link"] = None
     for f in MARKUP_FIELDS:
         card[f + "_html"] = None
         card[f + "_parts"] = None
@@ -244,6 +246,8 @@ class CardParser:
                 elif card[field] is None and not _claimed(card, field):
                     _claim(card, field)
                     el.captures.append(_TextCapture(card, field))
+                    if field == "job_name":
+                        card["job_link"] = next((v for k, v in _attributes(raw_attrs) if k == "href"), None)
         if void:
             for cap in el.captures:
                 cap.close()
@@ -371,6 +375,7 @@ ARROW_CARD = pa.struct(
         ("company_category", pa.string()),
         ("company_welfare", pa.string()),
         ("tags", pa.list_(pa.string())),
+        ("job_link", pa.string()),
     ]
 )
 

@@ -33,6 +33,7 @@ CARD_TYPE = T.StructType(
         T.StructField("company_category", T.StringType()),
         T.StructField("company_welfare", T.StringType()),
         T.StructField("tags", T.ArrayType(T.StringType())),
+        T.StructField("job_link", T.StringType()),
     ]
 )
 

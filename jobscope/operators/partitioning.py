@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Deals stored rows out by ``key`` over the session's shuffle partitions before a CPU-heavy stage.
+    """Deals stored rows out by ``key`` over the session's shuffle partitions before a CPU-heavy stage, if they lie in few files.
 
-    Parsing a page costs far more than moving it, and a file's splits follow
-    its size, not the work in it. Streaming inputs pass through: a micro-batch
-    comes in as many tasks as it has files.
+    Parsing a page costs far more than moving it, so a few files must not leave
+    most cores idle. Input with at least as many files as cores is read in as
+    many tasks anyway and isn't moved. Streaming inputs pass through: a
+    micro-batch comes in as many tasks as it has files.
     """
-    if df.isStreaming:
+    if df.isStreaming or len(df.inputFiles()) >= df.sparkSession.sparkContext.defaultParallelism:
         return df
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

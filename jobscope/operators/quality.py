@@ -107,3 +107,36 @@ TAXONOMY_NAME_CONFLICTS_SQL = """
 SELECT name, count(DISTINCT type) AS types, count(*) AS listings FROM taxonomy
 GROUP BY name HAVING count(DISTINCT type) >= 2
 """
+
+
+def salary_outliers(postings: DataFrame, width: float = 3.0) -> DataFrame:
+    """Postings whose midpoint lies far outside the middle half of comparable ones: idx, midpoint, low, high.
+
+    Comparable are postings with the same job category and experience
+    requirement. low and high lie ``width`` times the distance of the quartiles
+    beyond them. Quartiles are exact; they are counted by distinct midpoint, of
+    which even a group with most of the rows has few.
+    """
+    peers = ["job_category", "experience_requirement"]
+    paid = postings.select("idx", *peers, ((F.col("min_salary").cast("long") + F.col("max_salary")) / 2).alias("midpoint")).filter("midpoint is not null")
+    quartiles = paid.groupBy(*peers).agg(F.percentile("midpoint", [0.25, 0.75]).alias("q"))
+    spread = width * (F.col("q")[1] - F.col("q")[0])
+    limits = quartiles.select(*[F.col(c).alias(f"_{c}") for c in peers], (F.col("q")[0] - spread).alias("low"), (F.col("q")[1] + spread).alias("high"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in peers]
+    found = paid.join(limits, same[0] & same[1])
+    return found.filter((F.col("midpoint") < F.col("low")) | (F.col("midpoint") > F.col("high"))).select("idx", "midpoint", "low", "high")
+
+
+SALARY_OUTLIERS_SQL = """
+WITH paid AS (
+  SELECT idx, job_category, experience_requirement, (min_salary::BIGINT + max_salary) / 2 AS midpoint
+  FROM postings WHERE min_salary IS NOT NULL AND max_salary IS NOT NULL
+), quartiles AS (
+  SELECT job_category, experience_requirement, quantile_cont(midpoint, 0.25) AS q1, quantile_cont(midpoint, 0.75) AS q3
+  FROM paid GROUP BY ALL
+)
+SELECT idx, midpoint, q1 - 3 * (q3 - q1) AS low, q3 + 3 * (q3 - q1) AS high
+FROM paid JOIN quartiles q ON paid.job_category IS NOT DISTINCT FROM q.job_category
+  AND paid.experience_requirement IS NOT DISTINCT FROM q.experience_requirement
+WHERE midpoint < q1 - 3 * (q3 - q1) OR midpoint > q3 + 3 * (q3 - q1)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.operators import extract, merge, quality, reports
+from jobscope.operators import changes, extract, merge, quality, reports
 from jobscope.plans.workspace import run_dir
 from jobscope.schema import POSTING_COLUMNS
 from jobscope.sources import files
@@ -107,6 +107,11 @@ def label_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vacancies that appeared, vanished or changed between two fetches of a listing page."""
+    return changes.listing_changes(_pages(spark, data_dir))
+
+
 def latest_page_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently stored copy of every page URL."""
     return extract.latest_page_per_url(_pages(spark, data_dir).select("url", "page_id", "fetched_at"))

@@ -118,6 +118,11 @@ def nonstandard_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.nonstandard_labels(_postings(spark, data_dir))
 
 
+def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings whose pay is implausible next to comparable ones."""
+    return quality.salary_outliers(_postings(spark, data_dir))
+
+
 def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings numbered 0..n-1 in ``idx`` order."""
     return merge.with_ordered_index(_postings(spark, data_dir).select("idx"), ["idx"], name="row_no")
@@ -126,7 +131,7 @@ def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffle_rows(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Postings in a seeded random order, with their position."""
     postings = _postings(spark, data_dir)
-    shuffled = merge.with_shuffled_position(postings, seed=seed, name="position")
+    shuffled = merge.with_shuffled_position(postings, seed=seed, name="position", unique=["idx"])
     return shuffled.select("position", *postings.columns)
 
 

@@ -134,7 +134,7 @@ def test_number_rows_and_shuffle_are_permutations(spark, data_root):
     pos = posting_jobs.shuffle_rows(spark, data_dir).collect()
     assert sorted(r.position for r in pos) == list(range(len(pos)))
     postings = spark.read.parquet(os.path.join(data_dir, "postings.parquet"))
-    again = merge.with_shuffled_position(postings.repartition(5), seed=0).select("idx", "position").collect()
+    again = merge.with_shuffled_position(postings.repartition(5), seed=0, unique=["idx"]).select("idx", "position").collect()
     assert sorted((r.idx, r.position) for r in again) == sorted((r.idx, r.position) for r in pos)
 
 
