@@ -19,6 +19,8 @@ from jobscope.llm.storage import source_key, stored, word_count
 
 #: A source's documents are ordered in buckets of about this many rows, each sorted by its own task.
 ROWS_PER_BUCKET = 200_000
+#: Parts into which a source's documents are dealt while they look up its target.
+SALTS = 64
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeat: int = 3) -> DataFrame:
@@ -77,8 +79,10 @@ def mix_sources(
     )
     rates = source_targets(sources, weights, max_repeat).join(sources.select("source_key", "rows"), "source_key")
     split = F.ceil(F.col("rows") / ROWS_PER_BUCKET)
+    # A source's line is copied for every salt, so the documents of a large source meet it in many tasks.
+    rates = rates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     placed = (
-        sized.join(rates, "source_key")
+        sized.withColumn("salt", F.pmod(F.xxhash64("doc_id", "size"), F.lit(SALTS)).cast("int")).join(rates, ["source_key", "salt"])
         .withColumn("size_class", F.floor(8 * F.log2(F.col("size") + 1.0)))
         .withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), split))
     )
