@@ -14,7 +14,7 @@ import hashlib
 import io
 import re
 from base64 import b32encode
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -205,7 +205,9 @@ def capture_history(runs: DataFrame) -> DataFrame:
     runs = stored(runs, "capture-runs")
     total = runs.agg(F.sum(F.size("captures"))).first()[0] or 0
     ranges, step = -(-total // RANGE_CAPTURES), max(1, total // BORDER_SAMPLES)
-    sample = runs.select(F.explode(F.filter("captures", lambda c, i: i % step == 0)).alias("c")).select("c.url_key", "c.captured_at", "c.page_id")
+    # The rate falls as the captures grow in number, so the sample doesn't grow with them.
+    chosen = lambda c: F.pmod(F.xxhash64(c["archive"], c["offset"]), F.lit(step)) == 0
+    sample = runs.select(F.explode(F.filter("captures", chosen)).alias("c")).select("c.url_key", "c.captured_at", "c.page_id")
     keys = sorted(capture_order(r.asDict()) for r in sample.collect()) if ranges > 1 else []
     borders = [keys[len(keys) * i // ranges] for i in range(1, ranges)] if keys else []
 
@@ -213,8 +215,10 @@ def capture_history(runs: DataFrame) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 captures = row["captures"]
-                ends = [bisect_left(captures, border, key=capture_order) for border in borders]
-                for key_range, (a, b) in enumerate(zip([0, *ends], [*ends, len(captures)])):
+                # Only borders between the run's first and last capture cut it.
+                low, high = (bisect_right(borders, capture_order(captures[i])) for i in (0, -1))
+                ends = [bisect_left(captures, border, key=capture_order) for border in borders[low:high]]
+                for key_range, (a, b) in enumerate(zip([0, *ends], [*ends, len(captures)]), low):
                     if a < b:
                         yield pa.RecordBatch.from_pylist([{"key_range": key_range, "captures": captures[a:b]}], SLICES)
 

@@ -26,7 +26,7 @@ WINDOW = 13
 #: A shard is closed once it has this many words.
 SHARD_WORDS = 4_000_000
 #: Characters of benchmark text that one pass over the documents looks for; they take about 80 bytes each in memory.
-PASS_CHARS = 10_000_000
+PASS_CHARS = 1_000_000
 #: Every so many text positions keep their place in the suffix order.
 SAMPLE_STEP = 16
 

@@ -274,7 +274,7 @@ def score_texts(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), learn.alias("train"))
     blocks = stored(_encode(rows), "lm-blocks")
     size = blocks.agg(F.sum("train_tokens").alias("train"), F.sum("n_tokens").alias("all")).first()
-    tokens, shards = max(size["train"] or 0, 1), max(1, -(-(size["all"] or 0) // BLOCK_TOKENS))
+    tokens, shards = size["train"] or 0, max(1, -(-(size["all"] or 0) // BLOCK_TOKENS))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -69,6 +69,8 @@ def test_language_model_matches_direct_counts(docs):
         assert a[:3] == b[:3]
         assert a[3:] == pytest.approx(b[3:], rel=1e-3)
     assert language_model.score_texts(empty(docs), held).count() == 0
+    unlearnt = language_model.score_texts(docs.limit(3), F.lit(True)).collect()
+    assert [(r.train_tokens, r.n_known, r.base_score) for r in unlearnt] == [(0, 0, 0.0)] * 3
 
 
 def test_language_model_scores_alike_in_many_shards(docs, monkeypatch):
@@ -347,8 +349,10 @@ def test_best_fit_takes_the_tightest_row():
     assert sorted(50 - sum(lengths[r]) for r in rows) == sorted(rooms)
 
 
-def test_archives_read_back_in_order(spark, monkeypatch):
+@pytest.mark.parametrize("samples", [20_000, 9])
+def test_archives_read_back_in_order(spark, monkeypatch, samples):
     monkeypatch.setattr(archives, "RANGE_CAPTURES", 7)
+    monkeypatch.setattr(archives, "BORDER_SAMPLES", samples)
     bodies = [None, "", "<p>é</p>", "\r\n\r\nWARC/1.1\r\n", "x" * 100_000, "<p>é</p>", "<p>é</p>"] + [f"page {i % 9}" for i in range(30)]
     urls = [None, "HTTP://www.Example.com:80/a b", "https://b.example.com/?q=1#f"]
     rows = [(i, urls[i % 3], b, "x") for i, b in enumerate(bodies)]
