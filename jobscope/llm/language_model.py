@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from jobscope.llm.storage import stored
 
 #: Tokens per block and, on average, per shard.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 3_000_000
 #: A context's successors are dealt over at least so many shards, and over one in so many of a large corpus's shards:
 #: the messages about a frequent word grow with the number of blocks.
 CONTEXT_PARTS, CONTEXT_SHARE = 16, 256
