@@ -21,7 +21,19 @@ _OUTER_SPACE = rf"\A{_SPACE}|{_SPACE}\z"
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def _compatible_form(pieces: pd.Series) -> pd.Series:
     """Unicode form NFKC, which Spark has no function for."""
-    return pieces.map(lambda row: None if row is None else [unicodedata.normalize("NFKC", piece) for piece in row])
+    plain = lambda piece: None if piece is None else unicodedata.normalize("NFKC", piece)
+    return pieces.map(lambda row: None if row is None else [plain(piece) for piece in row])
+
+
+def _lower(text: Column) -> Column:
+    """A-Z as a-z, nothing else."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.translate(text, upper, upper.lower())
+
+
+def plain_form(text: Column) -> Column:
+    """The text without differences in width, the case of A-Z and white space."""
+    return F.regexp_replace(_lower(F.get(_compatible_form(F.array(text)), 0)), _SPACE, "")
 
 
 def clean_keywords(keywords: Column) -> Column:
@@ -30,8 +42,7 @@ def clean_keywords(keywords: Column) -> Column:
     Null gives an empty list.
     """
     pieces = _compatible_form(F.split(F.coalesce(keywords, F.lit("")), "#", -1))
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    plain = F.transform(pieces, lambda k: F.translate(F.regexp_replace(k, _OUTER_SPACE, ""), upper, upper.lower()))
+    plain = F.transform(pieces, lambda k: _lower(F.regexp_replace(k, _OUTER_SPACE, "")))
     return F.array_distinct(F.filter(plain, lambda k: k != F.lit("")))
 
 

@@ -6,9 +6,11 @@ and returns the job's DataFrame.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
-from jobscope.operators import clean, derive, merge, models, quality, reports, reshape, sketches
+from jobscope.operators import clean, derive, merge, models, quality, repeats, reports, reshape, sketches, skills
 from jobscope.plans.workspace import run_dir
 from jobscope.sources import files
 from jobscope.sources.tables import load_table
@@ -203,3 +205,22 @@ def keyword_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_dir(spark, "keyword_lists")
     clean_postings(spark, data_dir).select("keywords").write.parquet(folder)
     return clean.keyword_pairs(spark.read.parquet(folder))
+
+
+def skill_sets(spark: SparkSession, data_dir: str, min_share: Fraction = Fraction(1, 200)) -> DataFrame:
+    """The further skill that employers ask for with two or more others."""
+    folder = run_dir(spark, "skill_sets")
+    clean_postings(spark, data_dir).select("keywords").write.parquet(f"{folder}/lists")
+    sets, total = skills.frequent_sets(spark.read.parquet(f"{folder}/lists"), min_share)
+    sets.write.parquet(f"{folder}/sets")
+    return skills.skill_rules(spark.read.parquet(f"{folder}/sets"), total)
+
+
+def employer_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employers that the company reports split over several names."""
+    return repeats.employer_aliases(_postings(spark, data_dir))
+
+
+def reposted_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vacancies that demand reports count more than once because they were edited and posted again."""
+    return repeats.reposted_vacancies(clean_postings(spark, data_dir))

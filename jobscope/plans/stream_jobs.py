@@ -64,3 +64,10 @@ def extract_postings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     taxonomy = load_table(spark, data_dir, "taxonomy")
     pages = table_source(spark, data_dir, "listing_pages")
     return page_streams.run_extract_postings(spark, pages, taxonomy, out, ckpt)
+
+
+def stale_listings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings due for a new crawl: not fetched for a week, or never."""
+    out, ckpt = _dirs(spark, "stale_listings_stream")
+    taxonomy = load_table(spark, data_dir, "taxonomy")
+    return page_streams.run_stale_listings(spark, table_source(spark, data_dir, "listing_pages"), taxonomy, out, ckpt)

@@ -7,6 +7,8 @@
   URL. Each micro-batch re-derives the kept pages and checked cards of only
   the listings it touched and reads only their buckets of the page log. A
   later page that replaces or extends a listing is reflected.
+* ``stale_listings``: the latest fetch of every listing is running state; the
+  listings due for a new crawl follow from it.
 """
 
 from __future__ import annotations
@@ -120,3 +122,32 @@ def run_extract_postings(
     """
     sinks.run_batches(pages_stream, lambda b, e: extract_batch(spark, b, taxonomy, out, e), checkpoint)
     return current_cards(spark, out).filter("valid").select("page_id", "card_no", *POSTING_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Listings due for a new crawl
+
+
+def latest_fetches(pages_stream: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Latest fetch per listing; pages outside the taxonomy share a null listing, since they tell the time too."""
+    manifest = extract.listing_manifest(taxonomy).select("page_url", "listing_url")
+    labelled = pages_stream.select("url", "fetched_at").join(manifest, F.col("url") == F.col("page_url"), "left")
+    return labelled.groupBy("listing_url").agg(F.max("fetched_at").alias("last_fetched_at"))
+
+
+def stale_listings(latest: DataFrame, taxonomy: DataFrame, days: int = 7) -> DataFrame:
+    """Listings never fetched, or last fetched over ``days`` times 24 hours before the latest fetch of all."""
+    now = latest.agg(F.max(F.unix_micros("last_fetched_at"))).scalar()
+    listings = taxonomy.select(F.col("url").alias("listing_url")).distinct().join(latest, "listing_url", "left")
+    age = now - F.unix_micros("last_fetched_at")
+    due = F.col("last_fetched_at").isNull() | (age > days * 24 * 3_600_000_000)
+    return listings.filter(due).select("listing_url", "last_fetched_at")
+
+
+def run_stale_listings(
+    spark: SparkSession, pages_stream: DataFrame, taxonomy: DataFrame, out: str, checkpoint: str, days: int = 7
+) -> DataFrame:
+    """Processes the available pages; returns the listings due for a new crawl."""
+    sinks.run_update_log(latest_fetches(pages_stream, taxonomy), out, checkpoint, ["listing_url"])
+    latest = sinks.read_updates(spark, out, "listing_url STRING, last_fetched_at TIMESTAMP", ["listing_url"])
+    return stale_listings(latest, taxonomy, days)

@@ -3,6 +3,7 @@ and the final result equals the batch job on the whole table."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import tempfile
@@ -175,3 +176,26 @@ def test_pages_per_hour(spark, data_root):
         .agg(F.count(F.lit(1)).alias("pages"), F.sum("n_cards").cast("long").alias("cards"))
     )
     assert _rows(got, ["window_start", "pages", "cards"]) == _rows(expected, ["window_start", "pages", "cards"])
+
+
+def test_stale_listings(spark):
+    at = lambda day, hour=0: dt.datetime(2026, 3, day, hour)
+    taxonomy = spark.createDataFrame([(u, "n", "t") for u in ("/a/", "/b/", "/c/", "/d/")], "url string, name string, type string")
+    fetches = [
+        (1, "/a/", at(1)), (2, "/b/?page=2", at(3)), (3, "/c/", at(2)), (4, "/a/?page=15", at(9)), (5, "/c/?page=3", at(9)),
+        (6, "/b/", at(1)), (7, "http://elsewhere/a/", at(10)), (8, "/c/", at(4)),
+    ]
+    pages = spark.createDataFrame(fetches, "page_id long, url string, fetched_at timestamp")
+    run = lambda s, o, c: page_streams.run_stale_listings(spark, s, taxonomy, o, c)
+    # /b/ was fetched exactly seven days before the latest page, so it isn't due yet.
+    assert _rows(_run_in_two_halves(spark, pages, "page_id", run), ["listing_url", "last_fetched_at"]) == [("/a/", at(1)), ("/d/", None)]
+
+
+def test_merge_log_stays_in_few_folders(spark):
+    out = tempfile.mkdtemp(prefix="merge-log-")
+    for epoch in range(10):
+        lines = [(epoch, no, line) for no, line in enumerate(["job_name", *["x"] * (epoch % 3)])]
+        batch_streams.append_batches(spark, spark.createDataFrame(lines, "batch_id long, line_no int, line string"), out, epoch)
+    assert sinks.live_spans(sinks.epochs_done(spark, f"{out}/applied")) == [(0, 8), (8, 9), (9, 10)]
+    merged = batch_streams.read_merged(spark, out).orderBy("row_index").collect()
+    assert [(r.row_index, r.batch_id) for r in merged] == list(enumerate([1, 2, 2, 4, 5, 5, 7, 8, 8]))
