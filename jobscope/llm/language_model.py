@@ -1,29 +1,32 @@
-"""Language-model scores from a trie of word pairs in Elias-Fano form.
+"""Language-model scores from a trie of word sequences in Elias-Fano form.
 
 The corpus is cut into blocks of encoded texts. A block asks for each of its
-distinct words and word pairs once, and tells in the same message how often it
-saw them in training texts. Messages go to shards by word and by pair; a shard
-adds the counts up, builds its part of the trie and answers every block. So a
-frequent word costs one entry per block, however often it occurs, and no part
-of the model has to fit on one machine.
-
-A shard's trie has two levels: contexts, with monotone pointers (Elias-Fano:
-one bit per successor and one per context) to their successors, and the
-successors, numbered within their context, with their quantised probability.
-The levels lie in memory-mapped files that have no name and vanish with the task.
-
-Model: p(w | v) = (count(v w) + prior * p(w)) / (count(v) + prior), where p(w)
-is the word's smoothed share of the training tokens.
+distinct words, pairs and triples once, and tells in the same message how often
+it saw them in training texts. Messages go to shards by word and by context; a
+shard adds the counts up, builds its part of the trie and answers every block.
+So a frequent word costs one entry per block, however often it occurs, and no
+part of the model has to fit on one machine.
+
+A shard's trie holds contexts of one word and of two, with monotone pointers
+(Elias-Fano: one bit per successor and one per context) to their successors,
+and the successors, searched within their context, with the quantised share of
+the sequence. The levels lie in memory-mapped files that have no name and
+vanish with the task.
+
+Model: p(w | u v) = (count(u v w) + prior * p(w | v)) / (count(u v) + prior);
+p(w | v) follows in the same way from pairs and from p(w), the word's smoothed
+share of the training tokens.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from tempfile import TemporaryFile
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +42,26 @@ CONTEXT_PARTS, CONTEXT_SHARE = 16, 256
 ADDED = 0.1
 
 END = xxhash.xxh3_64_intdigest(b"end of text")
-START = xxhash.xxh3_64_intdigest(b"start of text")
+START = np.uint64(xxhash.xxh3_64_intdigest(b"start of text"))
+#: Turns the hashes of a context and its successor into one of the longer context.
+FACTOR = np.uint64(xxhash.xxh3_64_intdigest(b"context") | 1)
 #: A probability p is stored as 1 - log10(p) * CODES_PER_DIGIT; 0 stands for a pair that training texts don't have.
 CODES_PER_DIGIT = 4000.0
 
 
+def packed(values: np.ndarray, ascending: bool = False) -> bytes:
+    """The values compressed, their first bytes together, then their second ones; of ascending ones the gaps."""
+    if ascending:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type, ascending: bool = False) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    values = np.ascontiguousarray(planes.T).view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if ascending else values
+
+
 def mapped(values: np.ndarray) -> np.ndarray:
     """The values in a memory-mapped file that the system removes when they are no longer used."""
     if not len(values):
@@ -76,7 +94,7 @@ class Pointers:
         return found
 
 
-class PairTrie:
+class SequenceTrie:
     """Contexts, their successors and the quantised share of each pair in the training tokens."""
 
     def __init__(self, contexts: np.ndarray, successors: np.ndarray, counts: np.ndarray, tokens: int):
@@ -124,7 +142,7 @@ def _encode(rows: DataFrame) -> DataFrame:
             block = {
                 "block": (TaskContext.get().partitionId() << 24) + number,
                 "doc_ids": ids, "train": train, "lengths": [len(t) for t in texts],
-                "tokens": tokens.astype(np.uint32).tobytes(), "words": words.tobytes(),
+                "tokens": packed(tokens.astype(np.uint32)), "words": packed(words, ascending=True),
                 "train_tokens": sum(len(t) for t, learn in zip(texts, train) if learn),
                 "n_tokens": len(tokens),
             }
@@ -155,46 +173,62 @@ BLOCKS = pa.schema(
     }
 )
 BLOCKS_DDL = "block bigint, doc_ids array<bigint>, train array<boolean>, lengths array<int>, tokens binary, words binary, train_tokens bigint, n_tokens bigint"
-REQUEST_DDL = "block bigint, shard int, words binary, word_counts binary, contexts binary, sizes binary, successors binary, pair_counts binary"
+REQUEST_DDL = "block bigint, shard int, words binary, word_counts binary, contexts binary, sizes binary, successors binary, counts binary"
 ANSWER_DDL = "block bigint, shard int, word_counts binary, codes binary, distinct bigint"
 
 
 class Block:
-    """A block's distinct words and pairs in the order in which they are asked for."""
+    """A block's distinct words and sequences of ``order`` words or fewer, in the order in which they are asked for.
+
+    A sequence is a context, its words but the last, and a successor. ``levels``
+    tells for each length which sequence ends at each token, and ``before``
+    which shorter one is its context.
+    """
 
-    def __init__(self, row: dict, shards: int):
+    def __init__(self, row: dict, shards: int, order: int):
         self.ids, self.lengths = row["doc_ids"], np.array(row["lengths"], dtype=np.int64)
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], np.uint32)
+        self.words = unpacked(row["words"], np.uint64, ascending=True)
+        self.tokens = unpacked(row["tokens"], np.uint32)
         self.train = np.repeat(np.array(row["train"], dtype=bool), self.lengths)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        hashes = np.append(self.words, np.uint64(START))
-        self.before = np.roll(self.tokens, 1)
-        self.before[self.starts] = len(self.words)
-        pairs, pair_of = np.unique(self.before.astype(np.int64) * len(hashes) + self.tokens, return_inverse=True)
-        self.pair_of = pair_of.astype(np.uint32)
-        del pair_of
-        context, word = np.divmod(pairs, len(hashes))
-        self.word_shard = (self.words % np.uint64(shards)).astype(np.int64)
-        part = hashes[word] % np.uint64(max(CONTEXT_PARTS, shards // CONTEXT_SHARE))
-        self.pair_shard = (((hashes[context] >> np.uint64(8)) + part) % np.uint64(shards)).astype(np.int64)
+        self.levels: list[np.ndarray] = []
+        self.before: list[np.ndarray] = []
+        contexts, successors, places = [], [], []
+        shorter, hashes = self.tokens, self.words
+        for _ in range(order - 1):
+            hashes = np.append(hashes, START + np.uint64(len(self.levels)))  # what comes before a text's first word
+            before = np.roll(shorter, 1)
+            before[self.starts] = len(hashes) - 1
+            found, ends = np.unique(before.astype(np.int64) * len(self.words) + self.tokens, return_inverse=True)
+            shorter = ends.astype(np.uint32)
+            del ends
+            context, word = np.divmod(found, len(self.words))
+            context, word = hashes[context], self.words[word]
+            part = word % np.uint64(max(CONTEXT_PARTS, shards // CONTEXT_SHARE)) if not self.levels else np.uint64(0)
+            places.append((((context >> np.uint64(8)) + part) % np.uint64(shards)).astype(np.int32))
+            contexts.append(context.astype(np.uint32))
+            successors.append((word >> np.uint64(32)).astype(np.uint32))
+            self.levels.append(shorter)
+            self.before.append(before)
+            hashes = (context ^ (context >> np.uint64(29))) * FACTOR + word
+        self.sizes = [len(c) for c in contexts]
+        self.context, self.successor, self.shard = map(np.concatenate, (contexts, successors, places))
+        self.word_shard = (self.words % np.uint64(shards)).astype(np.int32)
         self.word_order = np.argsort(self.word_shard, kind="stable")
         # Within a shard by context, then by successor.
-        successor = (hashes[word] >> np.uint64(32)).astype(np.uint32)
-        self.pair_order = np.lexsort((successor, hashes[context], self.pair_shard))
-        self.context, self.successor = hashes[context], successor
+        self.order = np.lexsort((self.successor, self.context, self.shard))
 
     def requests(self, block: int, shards: int) -> Iterator[dict]:
         word_counts = np.bincount(self.tokens[self.train], minlength=len(self.words)).astype(np.uint32)
-        pair_counts = np.bincount(self.pair_of[self.train], minlength=len(self.context)).astype(np.uint32)
-        asked = np.flatnonzero(np.bincount(self.word_shard, minlength=shards) + np.bincount(self.pair_shard, minlength=shards))
+        counts = np.concatenate([np.bincount(x[self.train], minlength=n).astype(np.uint32) for x, n in zip(self.levels, self.sizes)])
+        asked = np.flatnonzero(np.bincount(self.word_shard, minlength=shards) + np.bincount(self.shard, minlength=shards))
         parts = lambda order, shard: np.split(order, np.searchsorted(shard[order], asked[1:]))
-        for shard, words, pairs in zip(asked.tolist(), parts(self.word_order, self.word_shard), parts(self.pair_order, self.pair_shard)):
-            contexts, sizes = np.unique(self.context[pairs], return_counts=True)
+        for shard, words, own in zip(asked.tolist(), parts(self.word_order, self.word_shard), parts(self.order, self.shard)):
+            contexts, sizes = np.unique(self.context[own], return_counts=True)
             yield {
-                "block": block, "shard": shard, "words": self.words[words].tobytes(), "word_counts": word_counts[words].tobytes(),
-                "contexts": contexts.tobytes(), "sizes": sizes.astype(np.uint32).tobytes(),
-                "successors": self.successor[pairs].tobytes(), "pair_counts": pair_counts[pairs].tobytes(),
+                "block": block, "shard": shard, "words": packed(self.words[words], ascending=True), "word_counts": packed(word_counts[words]),
+                "contexts": packed(contexts, ascending=True), "sizes": packed(sizes.astype(np.uint32)),
+                "successors": packed(self.successor[own]), "counts": packed(counts[own]),
             }
 
 
@@ -213,35 +247,38 @@ def _summed(keys: tuple[np.ndarray, ...], counts: np.ndarray) -> tuple[list[np.n
 
 def _answer(table: pa.Table, tokens: int) -> pa.Table:
     """Adds up the counts of a shard and answers each of its messages."""
-    read = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in table.column(name)]
-    words, word_counts = read("words", np.uint64), read("word_counts", np.uint32)
-    contexts, sizes = read("contexts", np.uint64), read("sizes", np.uint32)
-    successors, pair_counts = read("successors", np.uint32), read("pair_counts", np.uint32)
+    read = lambda name, kind, ascending=False: [unpacked(x.as_py(), kind, ascending) for x in table.column(name)]
+    words, word_counts = read("words", np.uint64, True), read("word_counts", np.uint32)
+    contexts, sizes = read("contexts", np.uint32, True), read("sizes", np.uint32)
+    successors, counts = read("successors", np.uint32), read("counts", np.uint32)
     (known,), totals = _summed((np.concatenate(words),), np.concatenate(word_counts).astype(np.int64))
     spelled = np.concatenate([np.repeat(c, s) for c, s in zip(contexts, sizes)])
-    (context, successor), seen = _summed((spelled, np.concatenate(successors)), np.concatenate(pair_counts).astype(np.int64))
-    trie = PairTrie(context, successor, seen, tokens)
+    (context, successor), seen = _summed((spelled, np.concatenate(successors)), np.concatenate(counts).astype(np.int64))
+    trie = SequenceTrie(context, successor, seen, tokens)
     answers: list[bytes] = []
     for own in words:
         at = np.minimum(np.searchsorted(known, own), max(len(known) - 1, 0))
-        answers.append((np.where(known[at] == own, totals[at], 0) if len(known) else np.zeros(len(own), np.int64)).tobytes())
-    codes = [trie.codes_of(c, s, w).tobytes() for c, s, w in zip(contexts, sizes, successors)]
+        answers.append(packed(np.where(known[at] == own, totals[at], 0) if len(known) else np.zeros(len(own), np.int64)))
+    codes = [packed(trie.codes_of(c, s, w)) for c, s, w in zip(contexts, sizes, successors)]
     distinct = pa.array([len(known)] * len(words), pa.int64())
     columns = [table.column("block"), table.column("shard"), pa.array(answers, pa.binary()), pa.array(codes, pa.binary()), distinct]
     return pa.table(columns, names=["block", "shard", "word_counts", "codes", "distinct"])
 
 
-def _score(row: dict, answers: list[dict], shards: int, tokens: int, distinct: int, prior: float) -> pa.Table:
+def _score(row: dict, answers: list[dict], shards: int, tokens: int, distinct: int, priors: Sequence[float]) -> pa.Table:
     """Scores of a block's texts from the answers of all shards."""
-    block = Block(row, shards)
+    block = Block(row, shards, len(priors) + 1)
     answers = sorted(answers, key=lambda a: a["shard"])
-    counts, codes = np.empty(len(block.words), dtype=np.int64), np.empty(len(block.context), dtype=np.uint16)
-    counts[block.word_order] = np.concatenate([np.frombuffer(a["word_counts"], np.int64) for a in answers])
-    codes[block.pair_order] = np.concatenate([np.frombuffer(a["codes"], np.uint16) for a in answers])
+    counts, codes = np.empty(len(block.words), dtype=np.int64), np.empty(len(block.order), dtype=np.uint16)
+    counts[block.word_order] = np.concatenate([unpacked(a["word_counts"], np.int64) for a in answers])
+    codes[block.order] = np.concatenate([unpacked(a["codes"], np.uint16) for a in answers])
     share = (counts + ADDED) / (tokens + ADDED * (distinct + 1))
-    pairs = np.where(codes > 0, tokens * 10 ** ((1.0 - codes) / CODES_PER_DIGIT), 0.0)
-    context_counts = np.append(counts, counts[block.words == np.uint64(END)])  # as many texts start as end
-    p = (pairs[block.pair_of] + prior * share[block.tokens]) / (context_counts[block.before] + prior)
+    texts = counts[block.words == np.uint64(END)]  # as many texts start as end
+    p, shorter = share[block.tokens], counts
+    for level, before, own, prior in zip(block.levels, block.before, np.split(codes, np.cumsum(block.sizes)[:-1]), priors):
+        seen = np.where(own > 0, tokens * 10 ** ((1.0 - own) / CODES_PER_DIGIT), 0.0)
+        p = (seen[level] + prior * p) / (np.append(shorter, texts)[before] + prior)
+        shorter = seen
     of_text = lambda values: np.add.reduceat(values, block.starts)
     return pa.table(
         {
@@ -255,12 +292,13 @@ def _score(row: dict, answers: list[dict], shards: int, tokens: int, distinct: i
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, prior: float = 2000.0, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, held_out: Column, priors: Sequence[float] = (2000.0, 20.0), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Log10 probability of every text under a model of the texts that aren't held out.
 
-    ``held_out``: a boolean column expression over ``docs``. ``prior``: how many
-    tokens the shares of single words count for in every context. Returns doc_id,
+    ``held_out``: a boolean column expression over ``docs``. ``priors``: how many
+    tokens the estimate from the shorter context counts for in contexts of one
+    word, of two words and so on; their number sets how long contexts get. Returns doc_id,
     held_out, n_tokens, n_known (tokens that training texts have),
     train_tokens, base_score (each word by its own share) and score. Words are
     lower-cased in A-Z; every text ends with an end token.
@@ -280,7 +318,7 @@ def score_texts(
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                for request in Block(row, shards).requests(row["block"], shards):
+                for request in Block(row, shards, len(priors) + 1).requests(row["block"], shards):
                     yield pa.RecordBatch.from_pylist([request], REQUESTS)
 
     answers = stored(
@@ -289,7 +327,7 @@ def score_texts(
     distinct = answers.groupBy("shard").agg(F.first("distinct").alias("n")).agg(F.sum("n")).first()[0] or 0
 
     def finish(block: pa.Table, answer: pa.Table) -> pa.Table:
-        return _score(block.to_pylist()[0], answer.to_pylist(), shards, tokens, distinct, prior)
+        return _score(block.to_pylist()[0], answer.to_pylist(), shards, tokens, distinct, priors)
 
     scored = (
         blocks.groupBy("block").cogroup(answers.groupBy("block"))
@@ -300,5 +338,5 @@ def score_texts(
 
 REQUESTS = pa.schema(
     [("block", pa.int64()), ("shard", pa.int32())]
-    + [(name, pa.binary()) for name in ("words", "word_counts", "contexts", "sizes", "successors", "pair_counts")]
+    + [(name, pa.binary()) for name in ("words", "word_counts", "contexts", "sizes", "successors", "counts")]
 )

@@ -49,20 +49,24 @@ def words_of(text: str | None) -> list[str]:
 
 def test_language_model_matches_direct_counts(docs):
     held = F.pmod("doc_id", F.lit(4)) == 0
-    got = language_model.score_texts(docs, held, prior=50.0)
-    single, pairs, rows = Counter(), Counter(), docs.select("doc_id", "text").collect()
+    got = language_model.score_texts(docs, held, priors=(50.0, 8.0))
+    single, pairs, triples, rows = Counter(), Counter(), Counter(), docs.select("doc_id", "text").collect()
     tokens = lambda text: [*words_of(text), None]
     for r in rows:
         if r.doc_id % 4:
             single.update(tokens(r.text))
             pairs.update(zip(["", *tokens(r.text)], tokens(r.text)))
+            triples.update(zip(["", "", *tokens(r.text)], ["", *tokens(r.text)], tokens(r.text)))
     n, v = sum(single.values()), len(single)
     share = lambda w: (single[w] + 0.1) / (n + 0.1 * (v + 1))
     want = []
     for r in rows:
         t = tokens(r.text)
         seen = lambda c: single[None] if c == "" else single[c]
-        score = sum(log10((pairs[c, w] + 50 * share(w)) / (seen(c) + 50)) for c, w in zip(["", *t], t))
+        seen_pair = lambda b, c: single[None] if c == "" else pairs[b, c]
+        after_one = lambda c, w: (pairs[c, w] + 50 * share(w)) / (seen(c) + 50)
+        after_two = lambda b, c, w: (triples[b, c, w] + 8 * after_one(c, w)) / (seen_pair(b, c) + 8)
+        score = sum(log10(after_two(b, c, w)) for b, c, w in zip(["", "", *t], ["", *t], t))
         want.append((r.doc_id, len(t), sum(single[w] > 0 for w in t), sum(log10(share(w)) for w in t), score))
     have = [(r.doc_id, r.n_tokens, r.n_known, r.base_score, r.score) for r in got.collect()]
     for a, b in zip(sorted(have), sorted(want), strict=True):
@@ -82,12 +86,12 @@ def test_language_model_scores_alike_in_many_shards(docs, monkeypatch):
         assert a == pytest.approx(b)
 
 
-def test_pointers_and_trie_find_every_pair():
+def test_pointers_and_trie_find_every_sequence():
     rng = np.random.default_rng(1)
     keys = np.unique(rng.integers(0, 2**63, 400, dtype=np.int64).astype(np.uint64))
     contexts = np.repeat(keys, rng.integers(1, 9, len(keys)))
     successors = np.concatenate([np.sort(rng.choice(10**6, n, replace=False)) for n in np.unique(contexts, return_counts=True)[1]]).astype(np.uint32)
-    trie = language_model.PairTrie(contexts, successors, np.ones(len(contexts), dtype=np.int64), 1000)
+    trie = language_model.SequenceTrie(contexts, successors, np.ones(len(contexts), dtype=np.int64), 1000)
     sizes = np.unique(contexts, return_counts=True)[1]
     assert (trie.codes_of(keys, sizes, successors) > 0).all()
     assert (trie.codes_of(keys, sizes, successors + np.uint32(10**6)) == 0).all()
