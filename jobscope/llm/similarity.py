@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.llm.components import components
+from jobscope.llm.lookup import split_by_ids
 from jobscope.llm.storage import stored
 
 SHINGLE_WORDS = 3
@@ -226,8 +227,9 @@ def link_similar(
 
     compared = _dealt(clusters.join(firsts.groupBy("doc_id").agg(F.sum("n").alias("n")), "doc_id"), "n", BLOCK_SHINGLES)
     spread = tasks(compared.agg(F.sum("n")).first()[0], BLOCK_SHINGLES)
+    texts, _ = split_by_ids(rows, clusters)
     links = (
-        rows.join(compared.select("doc_id", "block"), "doc_id").groupBy(F.pmod("block", F.lit(spread)).alias("task"))
+        texts.join(compared.select("doc_id", "block"), "doc_id").groupBy(F.pmod("block", F.lit(spread)).alias("task"))
         .applyInArrow(lambda table: _true_links(table, words, percent), "a bigint, b bigint")
     )
     # A document and the first one with the same set are linked too.
