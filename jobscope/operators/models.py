@@ -5,7 +5,9 @@ prediction are Spark ML stages, so nothing is collected to the driver.
 
 * ``salary_model`` predicts the monthly midpoint from the posting's labels,
   employer and keywords with gradient-boosted trees, which pick up
-  interactions such as category x experience.
+  interactions such as category x experience. Trees keep every feature of
+  every row in memory, so labels are one feature each, and a linear model over
+  all keywords and labels gives them the keywords as one more.
 * ``category_classifier`` predicts the job category from the title (character
   uni- and bigrams) and the keywords with multinomial naive Bayes.
 """
@@ -18,12 +20,11 @@ from pyspark.ml.feature import (
     HashingTF,
     IndexToString,
     NGram,
-    OneHotEncoder,
     RegexTokenizer,
     StringIndexer,
     VectorAssembler,
 )
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,24 +60,25 @@ def salary_model(postings: DataFrame, holdout_mod: int = 5, seed: int = 0) -> Da
     """
     mid = salary.monthly_midpoint(F.col("min_salary"), F.col("max_salary"))
     data = _filled(_with_keyword_tokens(postings.withColumn("midpoint", mid)), SALARY_FEATURES)
+    labels = F.array(*[F.concat(F.lit(f"{c}="), F.col(f"_{c}")) for c in SALARY_FEATURES])
+    data = data.withColumn("_tokens", F.concat("_kw", labels))
     held = F.col("idx") % holdout_mod == 0
     train = data.filter(~held & F.col("midpoint").isNotNull())
     test = data.filter(held & F.col("midpoint").isNotNull())
-    indexers = [
-        StringIndexer(inputCol=f"_{c}", outputCol=f"_{c}_i", handleInvalid="keep") for c in SALARY_FEATURES
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"_{c}_i" for c in SALARY_FEATURES],
-        outputCols=[f"_{c}_v" for c in SALARY_FEATURES],
-        handleInvalid="keep",
+    indexer = StringIndexer(
+        inputCols=[f"_{c}" for c in SALARY_FEATURES], outputCols=[f"_{c}_i" for c in SALARY_FEATURES], handleInvalid="keep"
+    ).fit(train)
+    tokens = HashingTF(inputCol="_tokens", outputCol="_tokens_v", numFeatures=1 << 11)
+    # Solved from one pass over the data.
+    linear = LinearRegression(
+        featuresCol="_tokens_v", labelCol="midpoint", predictionCol="_linear", solver="normal", regParam=0.001
     )
-    keywords = HashingTF(inputCol="_kw", outputCol="_kw_v", numFeatures=1 << 11)
-    assemble = VectorAssembler(inputCols=[f"_{c}_v" for c in SALARY_FEATURES] + ["_kw_v"], outputCol="features")
+    assemble = VectorAssembler(inputCols=[*indexer.getOutputCols(), "_linear"], outputCol="features")
     gbt = GBTRegressor(
         featuresCol="features", labelCol="midpoint", maxDepth=5, maxIter=25, stepSize=0.2, seed=seed,
-        lossType="absolute",
+        lossType="absolute", maxBins=max(32, *[len(labels) + 1 for labels in indexer.labelsArray]),
     )
-    model = Pipeline(stages=[*indexers, encoder, keywords, assemble, gbt]).fit(train)
+    model = Pipeline(stages=[indexer, tokens, linear, assemble, gbt]).fit(train)
     return model.transform(test).select("idx", F.col("prediction").alias("predicted"))
 
 

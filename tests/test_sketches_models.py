@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobscope.operators import models, reports, sketches
@@ -91,6 +92,20 @@ def test_salary_model_beats_category_means(spark, data_root):
     assert r.mae <= 0.85 * r.b
 
 
+def test_salary_trees_keep_few_values_of_a_posting(spark, data_root, monkeypatch):
+    class Stop(Exception):
+        pass
+
+    class Trees(models.GBTRegressor):
+        def _fit(self, dataset):
+            raise Stop(dataset.first().features.size)
+
+    monkeypatch.setattr(models, "GBTRegressor", Trees)
+    with pytest.raises(Stop) as seen:
+        models.salary_model(_postings(spark, data_root, "sf0.001"))
+    assert seen.value.args[0] == len(models.SALARY_FEATURES) + 1
+
+
 def test_category_classifier_accuracy(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     p = _postings(spark, data_root, "sf0.01")
