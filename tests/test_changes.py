@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from jobscope.operators import changes, merge, quality, reshape
+from jobscope.functions import html_cards
+from jobscope.operators import changes, merge, partitioning, quality, reshape
+from jobscope.operators.extract import parse_pages
 from jobscope.operators.partitioning import spread
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -77,3 +80,21 @@ def test_pages_in_many_files_are_not_moved(spark, tmp_path):
         rows.repartition(files).write.parquet(path)
         stored = spread(spark.read.parquet(path), "page_id")
         assert ("Exchange" in stored._jdf.queryExecution().executedPlan().toString()) == (files == 1)
+
+
+def test_more_pages_make_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 10)
+    files = spark.sparkContext.defaultParallelism
+    pages = spark.range(1000).select(F.col("id").alias("page_id"), F.lit("<div class='job-primary'>").alias("html"), F.lit("/a/").alias("url"))
+    pages.repartition(files).write.parquet(str(tmp_path / "pages"))
+    parsed = parse_pages(spark.read.parquet(str(tmp_path / "pages")))
+    tasks = parsed.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 90 and max(r["count"] for r in tasks) < 40
+    assert parsed.filter("n_cards = 1 and url = '/a/'").count() == 1000
+
+
+def test_cards_are_handed_on_before_many_pages_are_parsed():
+    batch = pa.RecordBatch.from_pydict({"page_id": [*range(250)], "html": ["<i class=job-primary>"] * 250})
+    parts = [*html_cards.parse_arrow_batches(iter([batch]))]
+    assert [p.num_rows for p in parts] == [100, 100, 50]
+    assert [i for p in parts for i in p.column("page_id").to_pylist()] == [*range(250)]
