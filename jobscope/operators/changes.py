@@ -41,8 +41,8 @@ def listing_changes(pages: DataFrame) -> DataFrame:
     be compared with. Both fetches stand in one row when they are compared, so
     cards are shuffled once, by URL.
     """
-    fetches = parse_pages(pages).filter("n_cards > 0").select("page_id", _linked(F.col("cards")).alias("new"))
-    fetches = fetches.join(pages.select("page_id", "url", "fetched_at"), "page_id")
+    parsed = parse_pages(pages.select("page_id", "url", "fetched_at", "html")).filter("n_cards > 0")
+    fetches = parsed.select("page_id", "url", "fetched_at", _linked(F.col("cards")).alias("new"))
     order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
     pairs = fetches.withColumn("previous_page_id", F.lag("page_id").over(order)).withColumn("old", F.lag("new").over(order))
     seen = F.array_union(F.transform("old", lambda c: c["vacancy"]), F.transform("new", lambda c: c["vacancy"]))
