@@ -85,8 +85,7 @@ def extract_batch(spark: SparkSession, batch: DataFrame, taxonomy: DataFrame, ou
     """Processes one micro-batch of pages for streaming extraction."""
     manifest = extract.listing_manifest(taxonomy)
     bucket = F.pmod(F.xxhash64("listing_url"), F.lit(LISTING_BUCKETS)).cast("int").alias("bucket")
-    parsed = extract.parse_pages(batch.select("page_id", "html"))
-    labelled = extract.label_pages(batch.select("page_id", "url").join(parsed, "page_id"), manifest)
+    labelled = extract.label_pages(extract.parse_pages(batch.select("page_id", "url", "html")), manifest)
     sinks.append_latest(
         labelled.select("url", "page_id", "listing_url", "page_no", "has_next", "cards", bucket),
         f"{out}/pages", epoch_id, ["url"], "page_id", "bucket",
