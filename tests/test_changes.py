@@ -98,3 +98,16 @@ def test_cards_are_handed_on_before_many_pages_are_parsed():
     parts = [*html_cards.parse_arrow_batches(iter([batch]))]
     assert [p.num_rows for p in parts] == [100, 100, 50]
     assert [i for p in parts for i in p.column("page_id").to_pylist()] == [*range(250)]
+
+
+def test_pages_chosen_by_a_join_are_dealt_out_too(spark, tmp_path):
+    ids = spark.range(20_000).select(F.col("id").alias("page_id"))
+    ids.withColumn("html", F.lit("<div class='job-primary'>")).repartition(1).write.parquet(str(tmp_path / "pages"))
+    chosen = ids.hint("merge").withColumn("listing_url", F.lit("/a/"))
+    pages = spark.read.parquet(str(tmp_path / "pages")).join(chosen, "page_id")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        tasks = parse_pages(pages).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert len(tasks) == 20 and max(r["count"] for r in tasks) < 1_200
