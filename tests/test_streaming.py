@@ -10,7 +10,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from jobscope.operators import reports
+from jobscope.operators import extract, reports
 from jobscope.plans import batch_jobs, page_jobs
 from jobscope.streaming import batch_streams, page_streams, posting_streams, sinks
 
@@ -199,3 +199,19 @@ def test_merge_log_stays_in_few_folders(spark):
     assert sinks.live_spans(sinks.epochs_done(spark, f"{out}/applied")) == [(0, 8), (8, 9), (9, 10)]
     merged = batch_streams.read_merged(spark, out).orderBy("row_index").collect()
     assert [(r.row_index, r.batch_id) for r in merged] == list(enumerate([1, 2, 2, 4, 5, 5, 7, 8, 8]))
+
+
+def test_pages_of_one_file_are_counted_in_many_tasks(spark, tmp_path):
+    pages = spark.range(2000).select(
+        F.col("id").alias("page_id"), F.timestamp_seconds("id").alias("fetched_at"), F.lit("<div class='job-primary'>").alias("html")
+    )
+    pages.repartition(1).write.parquet(str(tmp_path / "pages"))
+    stream = spark.readStream.schema(pages.schema).parquet(str(tmp_path / "pages"))
+    tasks = []
+
+    def note(batch, epoch_id):
+        tasks.extend(batch.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("n_cards").alias("cards")).collect())
+
+    sinks.run_batches(extract.count_cards(stream), note, str(tmp_path / "checkpoint"))
+    assert sum(r.cards for r in tasks) == 2000
+    assert len(tasks) > 8 and max(r.n for r in tasks) < 500
