@@ -156,3 +156,11 @@ def test_drop_index_column(spark):
     )
     got = {r.batch_id: (r.has_index, list(r.columns)) for r in batch_jobs.batches.drop_index_column(batches.batch_headers(lines)).collect()}
     assert got == {1: (True, ["job_name", "keywords"]), 2: (False, ["job_name", "keywords"]), 3: (True, ["job_name"])}
+
+
+def test_lines_with_their_header_are_not_joined(spark):
+    rows = [("a", 0, ",job_name,min_salary"), ("a", 1, "0,dev,3"), ("a", 2, "1,ops"), ("b", 0, "min_salary,job_name"), ("b", 1, "4,dev"), ("c", 1, "5")]
+    lines = spark.createDataFrame(rows, "batch_id string, line_no int, line string")
+    records = batches.batch_records(batches.with_header(lines))
+    assert "Join" not in records._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(records.collect()) == sorted(batches.batch_records(lines).collect()) and records.count() == 3
