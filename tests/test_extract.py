@@ -6,6 +6,7 @@ Every page and posting here is made up for the test.
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,29 @@ def test_text_rules_and_markup():
     assert c["tags"] == ["C#", ""]
 
 
+def test_tags_that_go_beyond_the_next_angle_bracket():
+    tags = (
+        "<!-- <span class='tag-item'>old</span> -->"
+        '<span title="a > b" class="tag-item">1 < 2 &amp; 3</span>'
+        '<span class="tag-item">x<script>if (a<b && c>d) {}</script></span>'
+        "<span title='</span>' class=tag-item>last</span>"
+    )
+    _, cards = parse_page(page(card(tags=tags), card()))
+    assert [c["tags"] for c in cards] == [["1 < 2 & 3", "xif (a<b && c>d) {}", "last"], ["Java", "SQL"]]
+
+
+def test_long_attributes_are_not_kept():
+    """Images inside attributes must not pile up in a worker while it reads page after page."""
+    tracemalloc.start()
+    try:
+        for n in range(100):
+            parse_page(page(card(tags=f'<img src="data:{n},{"x" * 100_000}">')))
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 2_000_000
+
+
 def test_missing_elements_are_null():
     _, cards = parse_page(page(card(desc="", tags="")))
     assert cards[0]["company_welfare"] is None
