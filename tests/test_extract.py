@@ -6,11 +6,14 @@ Every page and posting here is made up for the test.
 from __future__ import annotations
 
 import os
+import sys
 import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from jobscope.functions import html_cards
 from jobscope.functions.html_cards import parse_page
 from jobscope.operators import extract
 from jobscope.plans import page_jobs
@@ -103,6 +106,41 @@ def test_long_attributes_are_not_kept():
     assert held < 2_000_000
 
 
+def _calls(work) -> int:
+    calls = []
+    sys.setprofile(lambda frame, event, arg: calls.append(1) if event == "call" else None)
+    try:
+        work()
+    finally:
+        sys.setprofile(None)
+    return len(calls)
+
+
+def test_known_layout_takes_little_work():
+    """Tags of a layout that was seen before are looked up; only the fields of a card take calls."""
+    first, second = (page(*[card(salary=f"{n}-{n + k}K") for n in range(10, 35)]) for k in (1, 2))
+    html = [pa.record_batch({"page_id": [n], "html": [text]}) for n, text in enumerate([first, second])]
+    pages = html_cards.parse_arrow_batches(iter(html))
+    next(pages)
+    assert _calls(lambda: next(pages)) < 25 * 80
+
+
+def test_one_parser_for_many_layouts(monkeypatch):
+    """What a parser keeps from one page must not change the next, also when it has to forget."""
+    pages = [
+        page(card(), card(tags="<p class='tag-item'>a<br>b<p>c"), has_next=True),
+        "<ul><li>" * 50 + page(card(desc="")),
+        '<img class="job-primary"><span class="job-area">outside</span>',
+        page(card(company="<b title='x'>one</b>", tags=""), '<div class="job-primary">' + card()),
+    ]
+    expected = [parse_page(html) for html in pages]
+    assert expected[2][1][0]["job_area"] is None
+    for most in (html_cards.MAX_KEPT, 30):
+        monkeypatch.setattr(html_cards, "MAX_KEPT", most)
+        parser = html_cards.CardParser()
+        assert [parser.parse(html) for html in pages * 3] == expected * 3
+
+
 def test_missing_elements_are_null():
     _, cards = parse_page(page(card(desc="", tags="")))
     assert cards[0]["company_welfare"] is None
